@@ -76,11 +76,23 @@ def _offset_array(offsets: Sequence[tuple[int, ...]], names: Sequence[str]) -> C
 
 
 def _grid_cell(col: Column, side: float) -> Column:
-    scaled = col / F.lit(side)
-    return F.when(F.abs(scaled) < F.lit(MAX_CELL), F.floor(scaled)).otherwise(
-        F.raise_error(
-            F.lit("coordinate too large for the neighbour grid (|value| / cell side >= 2^40)")
-        )
+    return F.floor(col / F.lit(side)).cast("long")
+
+
+def _counted_once(*scaled: Column) -> Column:
+    """1 for a point whose scaled coordinates are in the grid's exact range.
+
+    The range check sits inside the count of the locations aggregate rather
+    than in the cell keys, so the optimizer can never evaluate it ahead of
+    the caller's own filters (for instance through a filter inferred from a
+    join on the keys).
+    """
+    ok = None
+    for c in scaled:
+        cond = F.abs(c) < F.lit(MAX_CELL)
+        ok = cond if ok is None else ok & cond
+    return F.when(ok, F.lit(1)).otherwise(
+        F.raise_error(F.lit("coordinate too large for the neighbour grid (|value| / cell side >= 2^40)"))
     ).cast("long")
 
 
@@ -125,7 +137,9 @@ def neighbor_counts(points: DataFrame, radius: float, cap: int | None = None,
 
     loc_keys = [*keys, "_a", "_b", "_x", "_y"]
     pts = located(points)
-    locations = pts.groupBy(*loc_keys).agg(F.count(F.lit(1)).alias("_w"))
+    locations = pts.groupBy(*loc_keys).agg(
+        F.sum(_counted_once(F.col("_x") / F.lit(side), F.col("_y") / F.lit(side))).alias("_w")
+    )
     cells = locations.groupBy(*keys, "_a", "_b").agg(F.sum("_w").alias("_size"))
 
     full_counts = (
@@ -272,23 +286,23 @@ def neighbor_counts_nd(points: DataFrame, radius: float, cap: int | None = None,
     cell_cols = [f"_c{k}" for k in range(ND_GRID_DIMS)]
 
     def cell(k: int) -> Column:
-        return F.when(F.size(coords) > k, _grid_cell(F.col(coords)[k], side)).otherwise(
+        return F.when(F.size("_p") > k, _grid_cell(F.col("_p")[k], side)).otherwise(
             F.lit(0).cast("long")
         )
 
-    too_large = F.exists(coords, lambda v: F.abs(v) / F.lit(side) >= F.lit(MAX_CELL))
     pts = points.select(
         *keys,
         F.col(id_col).alias("_id"),
-        F.when(~too_large, F.col(coords)).otherwise(
-            F.raise_error(F.lit("coordinate too large for the neighbour grid"))
-        ).alias("_p"),
+        F.col(coords).alias("_p"),
     ).select(
         *keys, "_id", "_p",
         *[cell(k).alias(c) for k, c in enumerate(cell_cols)],
     )
     loc_keys = [*keys, *cell_cols, "_p"]
-    locations = pts.groupBy(*loc_keys).agg(F.count(F.lit(1)).alias("_w"))
+    largest = F.array_max(F.transform("_p", lambda v: F.abs(v)))
+    locations = pts.groupBy(*loc_keys).agg(
+        F.sum(_counted_once(largest / F.lit(side))).alias("_w")
+    )
 
     pending = locations
     settled = None

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pointsift.functions.cells import cell_index
 from pointsift.operators.neighbors import neighbor_counts, points_near
-from pointsift.plans.storage import CommitLog, VersionedTable
+from pointsift.plans.storage import CommitLog, VersionedTable, write_table
 from pointsift.sources import pickups as src
 
 STATE_SCHEMA = "pickup_id long, ts timestamp_ntz, received_at timestamp_ntz, lat double, lon double, base string"
@@ -94,7 +94,7 @@ class PickupMerger:
         moved_from = old.join(changed, "pickup_id", "left_semi")
         moved_to = new_rows.join(changed, "pickup_id", "left_semi")
         seq += 1
-        new_state = self.state.write(new_state, name, seq)
+        new_state = self._write(self.state, new_state, seq)
 
         if s.keep_histogram:
             hist_keys = ["window_start", "i", "j"] if s.hourly else ["i", "j"]
@@ -113,7 +113,7 @@ class PickupMerger:
                 .agg(F.sum("size").cast("long").alias("size"))
                 .filter(F.col("size") != 0)
             )
-            self.histogram.write(new_hist, name, seq)
+            self._write(self.histogram, new_hist, seq)
 
         if s.keep_outliers:
             points_now = _points_of(new_state)
@@ -125,11 +125,16 @@ class PickupMerger:
             new_outs = outs.join(touched, "id", "left_anti").unionByName(
                 recount.filter(F.col("neighbors") < s.min_neighbors).select("id", "neighbors")
             )
-            self.outliers.write(new_outs, name, seq)
+            self._write(self.outliers, new_outs, seq)
 
         self.batches.commit(name, seq)
         return True
 
+    def _write(self, table: VersionedTable, df: DataFrame, seq: int) -> DataFrame:
+        """Write version ``seq``; it becomes visible when the batch commits."""
+        write_table(df, table.path(seq))
+        return self.spark.read.parquet(table.path(seq))
+
     def current_state(self) -> DataFrame:
         return self._current()[0]
 

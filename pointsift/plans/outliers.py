@@ -93,7 +93,8 @@ def outlier_report(points: DataFrame, radius: float, min_neighbors: int, k: int,
     else:
         eligible_points = points if points.count() < exact_limit else points.limit(0)
 
-    outliers = exact_outliers(eligible_points, radius, min_neighbors, keys)
+    carry = (order_id,) if order_id != "id" else ()
+    outliers = exact_outliers(eligible_points, radius, min_neighbors, keys, carry)
     if keys:
         counted = outliers.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_found"))
         searched = sizes.filter(

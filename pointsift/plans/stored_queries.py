@@ -14,7 +14,7 @@ from pointsift.functions.cells import cell_index
 from pointsift.operators import grid
 from pointsift.operators import neighbors as nb
 from pointsift.plans.merging import MergeSettings, merge_daily
-from pointsift.plans.storage import CommitLog, read_or_none, write_table
+from pointsift.plans.storage import read_or_none, write_table
 from pointsift.session import run_folder, table_path
 from pointsift.sources import features as fs
 from pointsift.sources import pickups as src
@@ -134,18 +134,24 @@ FEATURE_SWEEP_SCHEMA = "run_id long, n_points long, n_outliers long"
 
 
 def _store_run(spark: SparkSession, out_dir: str, row: tuple, schema: str) -> None:
+    """Store one run's row as its own folder; the folder appears only when complete."""
     df = spark.createDataFrame([row], schema)
     df.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/results/run={row[0]}")
-    CommitLog(spark, out_dir).commit(str(row[0]), int(row[0]))
+
+
+def _done_runs(spark: SparkSession, out_dir: str) -> set[str]:
+    stored = read_or_none(spark, f"{out_dir}/results")
+    if stored is None:
+        return set()
+    return {str(r[0]) for r in stored.select("run").distinct().collect()}
 
 
 def _stored_runs(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    done = CommitLog(spark, out_dir).committed()
     stored = read_or_none(spark, f"{out_dir}/results")
-    if stored is None or not done:
+    if stored is None:
         return spark.createDataFrame([], schema)
     cols = [c.split()[0] for c in schema.split(",")]
-    return stored.filter(F.col("run_id").cast("string").isin(*done)).select(*cols)
+    return stored.select(*cols)
 
 
 def sweep_pickup_runs(spark: SparkSession, runs: DataFrame, points: DataFrame,
@@ -165,7 +171,7 @@ def sweep_pickup_runs(spark: SparkSession, runs: DataFrame, points: DataFrame,
         .select("run_id", "radius", "min_neighbors", "rule", "exact_limit")
         .collect()
     )
-    done = CommitLog(spark, out_dir).committed()
+    done = _done_runs(spark, out_dir)
     todo = [r for r in todo if str(r["run_id"]) not in done]
     if todo:
         n_points = points.count()
@@ -220,7 +226,7 @@ def sweep_feature_runs(spark: SparkSession, runs: DataFrame, readings: DataFrame
         .select("run_id", "target", "radius", "min_neighbors", "exact_limit")
         .collect()
     )
-    done = CommitLog(spark, out_dir).committed()
+    done = _done_runs(spark, out_dir)
     todo = [r for r in todo if str(r["run_id"]) not in done]
     valid = fs.valid_readings(readings)
     sizes = {}
