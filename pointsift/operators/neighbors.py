@@ -40,7 +40,7 @@ from pointsift.operators.grid import check_radius
 # dense cells are settled without pairs, finer for uncapped counts, where a
 # smaller ring of partly covered cells means fewer tested pairs.
 CAPPED_RATIO = 0.35
-UNCAPPED_RATIO = 0.1
+UNCAPPED_RATIO = 0.15
 MARGIN = 1e-3
 MAX_CELL = float(2 ** 40)
 
@@ -96,6 +96,31 @@ def _counted_once(*scaled: Column) -> Column:
     ).cast("long")
 
 
+def _cell_bounds(x: Column, y: Column, a: Column, b: Column, side: float) -> tuple[Column, Column]:
+    """Squared nearest and farthest distance from ``(x, y)`` to cell ``(a, b)``."""
+    def axis(v: Column, c: Column) -> tuple[Column, Column]:
+        lo = c.cast("double") * F.lit(side)
+        hi = (c + 1).cast("double") * F.lit(side)
+        near = F.greatest(F.lit(0.0), lo - v, v - hi)
+        far = F.greatest(F.abs(v - lo), F.abs(v - hi))
+        return near, far
+
+    nx, fx = axis(x, a)
+    ny, fy = axis(y, b)
+    return nx * nx + ny * ny, fx * fx + fy * fy
+
+
+def _lookup_side(df: DataFrame) -> DataFrame:
+    """Mark the table side of a join whose other side was fanned out by offsets.
+
+    Spark's static size estimate of a generated side ignores the fan-out, so
+    without a hint it may broadcast that side -- dozens of rows per input row.
+    The hint makes the join a shuffled hash join that builds on this side and
+    streams the fanned-out rows, which is also the plan that holds at scale.
+    """
+    return df.hint("shuffle_hash")
+
+
 def _squared_distance(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
     dx = x1 - x2
     dy = y1 - y2
@@ -182,16 +207,34 @@ def neighbor_counts(points: DataFrame, radius: float, cap: int | None = None,
         F.col("_y").alias("_ty"),
         "_w",
     )
-    ring_hits = (
+    # Ring cells are first judged against each location's exact position: a
+    # cell entirely inside the radius adds its size, one entirely outside is
+    # dropped, and only the cells the circle crosses go on to the pair test.
+    ring_cells = (
         pending.select(*loc_keys, F.inline(_offset_array(ring, ["_da", "_db"])))
         .select(
             *loc_keys,
             (F.col("_a") + F.col("_da")).alias("_ta"),
             (F.col("_b") + F.col("_db")).alias("_tb"),
         )
-        .join(targets, [*keys, "_ta", "_tb"])
+        .join(
+            _lookup_side(cells.select(*keys, F.col("_a").alias("_ta"), F.col("_b").alias("_tb"), "_size")),
+            [*keys, "_ta", "_tb"],
+        )
+    )
+    near2, far2 = _cell_bounds(F.col("_x"), F.col("_y"), F.col("_ta"), F.col("_tb"), side)
+    inside = far2 < F.lit((radius * (1 - MARGIN)) ** 2)
+    outside = near2 >= F.lit((radius * (1 + MARGIN)) ** 2)
+    whole_cells = ring_cells.filter(inside).select(
+        *loc_keys, F.lit(0).cast("long").alias("_full"), F.col("_size").alias("_ring")
+    )
+    ring_hits = (
+        ring_cells.filter(~inside & ~outside)
+        .select(*loc_keys, "_ta", "_tb")
+        .join(_lookup_side(targets), [*keys, "_ta", "_tb"])
         .filter(_squared_distance(F.col("_x"), F.col("_y"), F.col("_tx"), F.col("_ty")) < sq_radius)
         .select(*loc_keys, F.lit(0).cast("long").alias("_full"), F.col("_w").alias("_ring"))
+        .unionByName(whole_cells)
     )
     counted = (
         pending.select(*loc_keys, "_full", F.lit(0).cast("long").alias("_ring"))
@@ -250,7 +293,7 @@ def points_near(probes: DataFrame, points: DataFrame, radius: float,
             (F.col("_a") + F.col("_da")).alias("_ta"),
             (F.col("_b") + F.col("_db")).alias("_tb"),
         )
-        .join(targets, [*keys, "_ta", "_tb"])
+        .join(_lookup_side(targets), [*keys, "_ta", "_tb"])
         .filter(_squared_distance(F.col("_x"), F.col("_y"), F.col("_tx"), F.col("_ty")) < sq_radius)
         .select(*keys, F.col("_id").alias(id_col))
         .dropDuplicates()
@@ -338,7 +381,7 @@ def neighbor_counts_nd(points: DataFrame, radius: float, cap: int | None = None,
             *loc_keys,
             *[(F.col(c) + F.col(d)).alias(f"_t{c}") for c, d in zip(cell_cols, names)],
         )
-        .join(targets, [*keys, *[f"_t{c}" for c in cell_cols]])
+        .join(_lookup_side(targets), [*keys, *[f"_t{c}" for c in cell_cols]])
         .filter(_nd_squared_distance(F.col("_p"), F.col("_tp")) < sq_radius)
         .groupBy(*loc_keys)
         .agg((F.sum("_w") - 1).alias("_n"))
