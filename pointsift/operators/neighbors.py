@@ -305,9 +305,22 @@ def points_near(probes: DataFrame, points: DataFrame, radius: float,
 ND_GRID_DIMS = 3
 
 
-def _nd_squared_distance(a: Column, b: Column) -> Column:
-    diffs = F.zip_with(a, b, lambda u, v: (u - v) * (u - v))
-    return F.aggregate(diffs, F.lit(0.0).cast("double"), lambda acc, t: acc + t)
+# Largest supported dimension of d-dimensional points; the squared distance is
+# written out per coordinate so that it compiles into plain arithmetic.
+ND_MAX_DIMS = 16
+
+
+def _nd_squared_distance(a: Column, b: Column, dims: int) -> Column:
+    """Sum of squared coordinate differences, in coordinate order.
+
+    Coordinates beyond an array's length contribute exactly 0, so one
+    expression serves every dimension up to ``dims``.
+    """
+    total = F.lit(0.0).cast("double")
+    for k in range(dims):
+        diff = F.get(a, k) - F.get(b, k)
+        total = total + F.coalesce(diff * diff, F.lit(0.0))
+    return total
 
 
 def neighbor_counts_nd(points: DataFrame, radius: float, cap: int | None = None,
@@ -327,6 +340,9 @@ def neighbor_counts_nd(points: DataFrame, radius: float, cap: int | None = None,
     side = float(radius)
     sq_radius = F.lit(float(radius) * float(radius))
     cell_cols = [f"_c{k}" for k in range(ND_GRID_DIMS)]
+    dims = points.select(F.max(F.size(coords))).first()[0] or 0
+    if dims > ND_MAX_DIMS:
+        raise ValueError(f"points have {dims} coordinates; at most {ND_MAX_DIMS} are supported")
 
     def cell(k: int) -> Column:
         return F.when(F.size("_p") > k, _grid_cell(F.col("_p")[k], side)).otherwise(
@@ -382,7 +398,7 @@ def neighbor_counts_nd(points: DataFrame, radius: float, cap: int | None = None,
             *[(F.col(c) + F.col(d)).alias(f"_t{c}") for c, d in zip(cell_cols, names)],
         )
         .join(_lookup_side(targets), [*keys, *[f"_t{c}" for c in cell_cols]])
-        .filter(_nd_squared_distance(F.col("_p"), F.col("_tp")) < sq_radius)
+        .filter(_nd_squared_distance(F.col("_p"), F.col("_tp"), dims) < sq_radius)
         .groupBy(*loc_keys)
         .agg((F.sum("_w") - 1).alias("_n"))
     )
