@@ -111,16 +111,26 @@ def _cell_bounds(x: Column, y: Column, a: Column, b: Column, side: float) -> tup
 
 
 def _lookup_side(df: DataFrame) -> DataFrame:
-    """Mark the table side of a join whose other side was fanned out by offsets.
+    """Mark a one-row-per-key table joined to a side fanned out by offsets.
 
     Spark's static size estimate of a generated side ignores the fan-out, so
     without a hint it may broadcast that side -- dozens of rows per input row.
-    The hint makes the join a shuffled hash join that builds on this side and
-    streams the fanned-out rows, which is also the plan that holds at scale.
+    The hint makes the join a shuffled hash join that builds on this side,
+    whose keys are unique, and streams the fanned-out rows.
     """
     return df.hint("shuffle_hash")
 
 
+def _partner_side(df: DataFrame) -> DataFrame:
+    """Mark the point side of a pair join as a sort-merge join input.
+
+    A crowded cell can put a large share of all points under one key; a
+    sort-merge join spills instead of building that key in memory, and
+    adaptive execution splits the skewed partition across tasks.
+    """
+    return df.hint("merge")
+
+
 def _squared_distance(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
     dx = x1 - x2
     dy = y1 - y2
@@ -231,7 +241,7 @@ def neighbor_counts(points: DataFrame, radius: float, cap: int | None = None,
     ring_hits = (
         ring_cells.filter(~inside & ~outside)
         .select(*loc_keys, "_ta", "_tb")
-        .join(_lookup_side(targets), [*keys, "_ta", "_tb"])
+        .join(_partner_side(targets), [*keys, "_ta", "_tb"])
         .filter(_squared_distance(F.col("_x"), F.col("_y"), F.col("_tx"), F.col("_ty")) < sq_radius)
         .select(*loc_keys, F.lit(0).cast("long").alias("_full"), F.col("_w").alias("_ring"))
         .unionByName(whole_cells)
@@ -293,7 +303,7 @@ def points_near(probes: DataFrame, points: DataFrame, radius: float,
             (F.col("_a") + F.col("_da")).alias("_ta"),
             (F.col("_b") + F.col("_db")).alias("_tb"),
         )
-        .join(_lookup_side(targets), [*keys, "_ta", "_tb"])
+        .join(_partner_side(targets), [*keys, "_ta", "_tb"])
         .filter(_squared_distance(F.col("_x"), F.col("_y"), F.col("_tx"), F.col("_ty")) < sq_radius)
         .select(*keys, F.col("_id").alias(id_col))
         .dropDuplicates()
@@ -397,7 +407,7 @@ def neighbor_counts_nd(points: DataFrame, radius: float, cap: int | None = None,
             *loc_keys,
             *[(F.col(c) + F.col(d)).alias(f"_t{c}") for c, d in zip(cell_cols, names)],
         )
-        .join(_lookup_side(targets), [*keys, *[f"_t{c}" for c in cell_cols]])
+        .join(_partner_side(targets), [*keys, *[f"_t{c}" for c in cell_cols]])
         .filter(_nd_squared_distance(F.col("_p"), F.col("_tp"), dims) < sq_radius)
         .groupBy(*loc_keys)
         .agg((F.sum("_w") - 1).alias("_n"))

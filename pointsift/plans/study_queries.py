@@ -87,7 +87,9 @@ def radius_for_budget(points: DataFrame, min_neighbors: int, share: float = 0.01
     ladder needs about ``log2(steps)`` exact searches instead of one per step.
     """
     spark = points.sparkSession
-    cached = points.select("id", "x", "y").cache()
+    # Every ladder step reads the same points: checkpoint them once (to the
+    # session's checkpoint folder) so each search starts from stored rows.
+    cached = points.select("id", "x", "y").checkpoint(eager=True)
     n_points = cached.count()
     budget = math.floor(share * n_points)
     memo: dict[int, int] = {}
@@ -109,7 +111,6 @@ def radius_for_budget(points: DataFrame, min_neighbors: int, share: float = 0.01
             else:
                 lo = mid + 1
         found = lo
-    cached.unpersist()
     row = (
         (found, ladder_radius(found), memo[found], n_points) if found is not None
         else (None, None, None, n_points)
