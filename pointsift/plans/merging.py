@@ -35,6 +35,29 @@ def _points_of(rows: DataFrame) -> DataFrame:
     )
 
 
+def _near_region(points: DataFrame, positions: DataFrame, radius: float) -> DataFrame:
+    """The points lying within ``2 * radius`` of some position (and a few more).
+
+    Cells of side ``radius`` around the positions are widened by three cells in
+    each direction, which covers ``2 * radius`` with room for rounding.
+    """
+    def cell(df: DataFrame) -> DataFrame:
+        return df.withColumn("_ra", F.floor(F.col("x") / radius).cast("long")).withColumn(
+            "_rb", F.floor(F.col("y") / radius).cast("long"))
+
+    reach = F.array(*[
+        F.struct(F.lit(a).cast("long").alias("_da"), F.lit(b).cast("long").alias("_db"))
+        for a in range(-3, 4) for b in range(-3, 4)
+    ])
+    region = (
+        cell(positions).select("_ra", "_rb").dropDuplicates()
+        .select("_ra", "_rb", F.inline(reach))
+        .select((F.col("_ra") + F.col("_da")).alias("_ra"), (F.col("_rb") + F.col("_db")).alias("_rb"))
+        .dropDuplicates()
+    )
+    return cell(points).join(region, ["_ra", "_rb"], "left_semi").drop("_ra", "_rb")
+
+
 @dataclass
 class MergeSettings:
     radius: float = 0.02
@@ -55,13 +78,16 @@ class PickupMerger:
         self.histogram = VersionedTable(spark, self.root, "histogram")
         self.outliers = VersionedTable(spark, self.root, "outliers")
         self.batches = CommitLog(spark, f"{self.root}/batches")
+        # The commit log is read once; this object then tracks its own commits.
+        self._done = self.batches.committed()
+        last = self.batches.last()
+        self._seq = 0 if last is None else last[1]
 
     def merged_batches(self) -> set[str]:
-        return self.batches.committed()
+        return set(self._done)
 
     def _current(self) -> tuple[DataFrame, DataFrame, DataFrame, int]:
-        last = self.batches.last()
-        seq = 0 if last is None else last[1]
+        seq = self._seq
         empty_state = self.spark.createDataFrame([], STATE_SCHEMA)
         read = self.spark.read.parquet
         state = read(self.state.path(seq)) if seq else empty_state
@@ -88,13 +114,17 @@ class PickupMerger:
         old = state.join(ids, "pickup_id", "left_semi")
         new_state = src.latest_pickups(state.unionByName(incoming))
         new_rows = new_state.join(ids, "pickup_id", "left_semi")
+        seq += 1
+        new_state = self._write(self.state, new_state, seq)
+        # The batch's changes are small and used several times: keep them in
+        # memory for the duration of this merge.
+        old = old.cache()
+        new_rows = new_state.join(ids, "pickup_id", "left_semi").cache()
         changed = new_rows.alias("n").join(old.alias("o"), "pickup_id", "left").filter(
             F.col("o.received_at").isNull() | (F.col("o.received_at") != F.col("n.received_at"))
-        ).select("pickup_id")
+        ).select("pickup_id").cache()
         moved_from = old.join(changed, "pickup_id", "left_semi")
         moved_to = new_rows.join(changed, "pickup_id", "left_semi")
-        seq += 1
-        new_state = self._write(self.state, new_state, seq)
 
         if s.keep_histogram:
             hist_keys = ["window_start", "i", "j"] if s.hourly else ["i", "j"]
@@ -117,10 +147,15 @@ class PickupMerger:
 
         if s.keep_outliers:
             points_now = _points_of(new_state)
+            # Checkpoints keep each step's plan shallow; without them every
+            # search would re-plan the whole chain of this batch's joins.
             positions = _points_of(moved_from).unionByName(_points_of(moved_to))
-            affected = points_near(positions, points_now, s.radius)
-            probes = points_now.join(affected, "id", "left_semi")
-            recount = neighbor_counts(points_now, s.radius, cap=s.min_neighbors, probes=probes)
+            # Only points within 2D of a changed position matter: the affected
+            # points lie within D of one, and their neighbours within D of them.
+            local = _near_region(points_now, positions, s.radius).checkpoint()
+            affected = points_near(positions, local, s.radius).checkpoint()
+            probes = local.join(affected, "id", "left_semi").checkpoint()
+            recount = neighbor_counts(local, s.radius, cap=s.min_neighbors, probes=probes)
             touched = affected.unionByName(changed.select(F.col("pickup_id").alias("id")))
             new_outs = outs.join(touched, "id", "left_anti").unionByName(
                 recount.filter(F.col("neighbors") < s.min_neighbors).select("id", "neighbors")
@@ -128,6 +163,10 @@ class PickupMerger:
             self._write(self.outliers, new_outs, seq)
 
         self.batches.commit(name, seq)
+        for df in (old, new_rows, changed):
+            df.unpersist()
+        self._done.add(name)
+        self._seq = seq
         return True
 
     def _write(self, table: VersionedTable, df: DataFrame, seq: int) -> DataFrame:
