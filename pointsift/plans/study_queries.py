@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pointsift.operators import grid
 from pointsift.operators.neighbors import neighbor_counts, points_near
 from pointsift.plans.storage import write_table
-from pointsift.session import run_folder, table_path
+from pointsift.session import checkpoint_root, run_folder, table_path
 from pointsift.sources import pickups as src
 from pointsift.sources import runs as rs
 
@@ -87,6 +87,7 @@ def radius_for_budget(points: DataFrame, min_neighbors: int, share: float = 0.01
     ladder needs about ``log2(steps)`` exact searches instead of one per step.
     """
     spark = points.sparkSession
+    checkpoint_root(spark)
     # Every ladder step reads the same points: checkpoint them once (to the
     # session's checkpoint folder) so each search starts from stored rows.
     cached = points.select("id", "x", "y").checkpoint(eager=True)

@@ -2,25 +2,35 @@
 
 Stored tables (merged state, sweep results, stream checkpoints) live under the
 shared folder the cluster names in ``spark.checkpoint.dir``. The setting is
-read from the session; nothing here picks a machine-local folder.
+read from the session; a machine-local folder is chosen only for a local-mode
+session that has none.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for the session."""
+    """The shared checkpoint folder configured for the session.
+
+    On a cluster the folder must be configured (``spark.checkpoint.dir``).
+    Only a local-mode session without one, where every task runs on this
+    machine, gets a fresh folder of its own.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pointsift-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
