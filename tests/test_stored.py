@@ -153,3 +153,30 @@ def test_fit_matches_direct_counts(spark):
     # Run 8 predicts every point: TP=1, FP=2.
     assert abs(got[8]["f1"] - 0.5) < 1e-12
     assert got[7]["chosen"] and not got[8]["chosen"]
+
+
+def test_word_and_line_streams_match_batch(spark, scratch_dir):
+    from pointsift.operators import words as w
+    from pointsift.sources import point_files as pf
+
+    docs = spark.createDataFrame(
+        [(1, "f", 1, "a b  a"), (2, "f", 2, None), (3, "g", 1, "b\r\nc"), (4, "g", 2, "")],
+        "doc_id long, file_name string, line_no long, text string",
+    )
+    doc_path = os.path.join(scratch_dir, "doc_lines.parquet")
+    docs.write.parquet(doc_path)
+    got = feed_queries.stream_words(spark, doc_path, os.path.join(scratch_dir, "words"))
+    assert rows(got, ["word", "n"]) == rows(w.word_count(docs), ["word", "n"])
+
+    lines = spark.createDataFrame(
+        [(1, "a", 1, "1,2"), (2, "a", 2, " 3, 4 "), (3, "b", 1, "x,y"), (4, "b", 2, "")],
+        "line_id long, file_name string, line_no long, line string",
+    )
+    line_path = os.path.join(scratch_dir, "point_lines.parquet")
+    lines.write.parquet(line_path)
+    got = feed_queries.validate_line_stream(spark, line_path, os.path.join(scratch_dir, "lines"))
+    want = pf.file_validation(lines)
+    cols = ["file_name", "n_lines", "n_malformed", "first_bad_line_no", "ok"]
+    assert rows(got, cols) == rows(want, cols)
+    quarantined = spark.read.parquet(os.path.join(scratch_dir, "lines", "quarantine"))
+    assert sorted(r["line_id"] for r in quarantined.collect()) == [3, 4]
