@@ -89,8 +89,8 @@ class FileJobResult:
     elapsed_ms: float | None = None
 
 
-def _with_validation(lines: DataFrame, summary: DataFrame, columns: list[str]) -> DataFrame:
-    checks = pf.file_validation(lines).select("file_name", "ok", "first_bad_line_no")
+def _with_validation(checks: DataFrame, summary: DataFrame, columns: list[str]) -> DataFrame:
+    checks = checks.select("file_name", "ok", "first_bad_line_no")
     joined = checks.join(summary, "file_name", "left")
     return joined.select(
         "file_name",
@@ -103,13 +103,14 @@ def _with_validation(lines: DataFrame, summary: DataFrame, columns: list[str]) -
 def outlier_report_files(spark: SparkSession, base_dir: str) -> FileJobResult:
     """The combined job once per file: validation, exact search, grid summary."""
     lines = _lines(spark, base_dir)
-    points = pf.usable_file_points(lines).withColumnRenamed("line_id", "id")
+    checks = pf.file_validation(lines)
+    points = pf.usable_file_points(lines, checks).withColumnRenamed("line_id", "id")
     report = outliers.outlier_report(
         points.select("file_name", "id", "line_no", "x", "y"), RADIUS, MIN_NEIGHBORS, TOP_K,
         exact_limit=EXACT_LIMIT, keys=FILE, order_id="line_no",
     )
     summary = _with_validation(
-        lines, report.summary, ["n_points", "n_outliers", "n_sure", "n_uncertain"]
+        checks, report.summary, ["n_points", "n_outliers", "n_sure", "n_uncertain"]
     )
     return FileJobResult(summary, report.top_outliers, report.smallest_cells)
 
@@ -128,13 +129,14 @@ def approx_outlier_files(spark: SparkSession, base_dir: str,
     """
     start = time.perf_counter()
     lines = _lines(spark, base_dir)
-    points = pf.usable_file_points(lines)
+    checks = pf.file_validation(lines)
+    points = pf.usable_file_points(lines, checks)
     cells = grid.cell_counts(points, APPROX_RADIUS, "truncate", keys=FILE)
     hoods = grid.cell_neighborhoods(cells, keys=FILE)
     counts = grid.approx_outlier_summary(hoods, APPROX_MIN_NEIGHBORS, keys=FILE)
     n_cells = cells.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_cells"))
     summary = _with_validation(
-        lines, n_cells.join(counts, "file_name"), ["n_cells", "n_sure", "n_uncertain"]
+        checks, n_cells.join(counts, "file_name"), ["n_cells", "n_sure", "n_uncertain"]
     )
     listed = grid.smallest_cells(cells, APPROX_TOP_K, keys=FILE)
     elapsed = None
@@ -153,7 +155,8 @@ def approx_outlier_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def exact_outlier_files(spark: SparkSession, base_dir: str) -> FileJobResult:
     """The exact-only job once per file, with no size limit."""
     lines = _lines(spark, base_dir)
-    points = pf.usable_file_points(lines).withColumnRenamed("line_id", "id")
+    checks = pf.file_validation(lines)
+    points = pf.usable_file_points(lines, checks).withColumnRenamed("line_id", "id")
     counts = neighbor_counts(points, RADIUS, cap=MIN_NEIGHBORS, keys=FILE, carry=("line_no",))
     is_out = F.col("neighbors") < MIN_NEIGHBORS
     per_file = counts.groupBy("file_name").agg(
@@ -161,7 +164,7 @@ def exact_outlier_files(spark: SparkSession, base_dir: str) -> FileJobResult:
         F.sum(F.when(is_out, 1).otherwise(0)).cast("long").alias("n_outliers"),
         F.min(F.when(is_out, F.col("neighbors"))).alias("min_neighbors_seen"),
     )
-    summary = _with_validation(lines, per_file, ["n_points", "n_outliers", "min_neighbors_seen"])
+    summary = _with_validation(checks, per_file, ["n_points", "n_outliers", "min_neighbors_seen"])
     top = grid.ranked(
         counts.filter(is_out), [F.col("neighbors").asc(), F.col("line_no").asc()], TOP_K, keys=FILE
     )
