@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pointsift.operators import grid
 from pointsift.operators.neighbors import neighbor_counts
 from pointsift.plans import outliers
-from pointsift.session import table_path
+from pointsift.session import checkpoint_root, table_path
 from pointsift.sources import point_files as pf
 
 RADIUS = 0.02
@@ -104,7 +104,11 @@ def outlier_report_files(spark: SparkSession, base_dir: str) -> FileJobResult:
     """The combined job once per file: validation, exact search, grid summary."""
     lines = _lines(spark, base_dir)
     checks = pf.file_validation(lines)
-    points = pf.usable_file_points(lines, checks).withColumnRenamed("line_id", "id")
+    # The usable points feed the count, the search and the grid branches;
+    # checkpointing them once (in the session's checkpoint folder) keeps the
+    # branches from each re-parsing and re-validating every line.
+    checkpoint_root(spark)
+    points = pf.usable_file_points(lines, checks).withColumnRenamed("line_id", "id").checkpoint()
     report = outliers.outlier_report(
         points.select("file_name", "id", "line_no", "x", "y"), RADIUS, MIN_NEIGHBORS, TOP_K,
         exact_limit=EXACT_LIMIT, keys=FILE, order_id="line_no",
