@@ -119,6 +119,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     linked = groups.join(prints, "print")
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = prints.join(linked.join(smallest, "root").select("print", "component_id"), "print", "left")
-    named = named.select("print", F.coalesce("component_id", "first_id").alias("component_id"))
+    # Stored, so that the last join reads two plain shuffles and Spark can split a fingerprint that very many rows have.
+    named = saved(named.select("print", F.coalesce("component_id", "first_id").alias("component_id")))
     digits = F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint")
     return printed.join(named, "print").select(F.col("id").alias(key), digits, "component_id")
