@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsift.llm import language, packing, quality, queries, secrets, simhash
+from pointsift.llm.batches import unused_name
 from pointsift.session import run_folder
 
 #: A document goes if its chance of being good is below this.
@@ -21,14 +22,16 @@ LEAST_QUALITY = 0.3
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is recognised; null texts and texts without letters go."""
-    found = language.identify(docs.select(*docs.columns, docs["text"].alias("judged_text")), queries.language_model(spark, folder), "judged_text", [*docs.columns])
-    return found.where("not rejected").select(docs.columns)
+    names = tuple(unused_name(docs.columns, n) for n in ("language_found", "language_chance", "language_rejected"))
+    found = language.identify(docs, queries.language_model(spark, folder), names=names)
+    return found.where(~F.col(names[2])).select(docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    found = quality.score_quality(docs, queries.quality_model(spark, folder), column="quality_score")
-    return found.where(F.col("quality_score") >= LEAST_QUALITY).select(docs.columns)
+    name = unused_name(docs.columns, "quality_score")
+    found = quality.score_quality(docs, queries.quality_model(spark, folder), column=name)
+    return found.where(F.col(name) >= LEAST_QUALITY).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

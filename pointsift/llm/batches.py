@@ -39,12 +39,10 @@ def annotate(
     """
     new = {f.name.lower() for f in fields}
     kept = [c for c in (df.columns if carry is None else carry) if c.lower() not in new]
-    taken = list(kept)
-    aliases = []
-    for c in inputs:
-        aliases.append(unused_name(taken, f"in_{c}"))
-        taken.append(aliases[-1])
-    source = df.select(*[df[quoted(c)] for c in kept], *[df[quoted(c)].alias(a) for c, a in zip(inputs, aliases)])
+    extra = [c for c in dict.fromkeys(inputs) if c not in kept]
+    names = {c: unused_name(kept, f"in_{i}_") for i, c in enumerate(extra)}
+    source = df.select(*[df[quoted(c)] for c in kept], *[df[quoted(c)].alias(a) for c, a in names.items()])
+    places = [[*kept, *extra].index(c) for c in inputs]
     schema = StructType([source.schema[i] for i in range(len(kept))] + list(fields))
     names, width = [f.name for f in schema], len(kept)
 
@@ -56,7 +54,7 @@ def annotate(
         for batch in batches:
             if not batch.num_rows:
                 continue
-            found = function(*[batch.column(width + i).to_pylist() for i in range(len(inputs))])
+            found = function(*[batch.column(i).to_pylist() for i in places])
             arrays = [pa.array(x, type=t) for x, t in zip(found, types)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:width], *arrays], names=names)
 

@@ -69,18 +69,19 @@ def fit(x: np.ndarray, labels: list[str], dims: int = 16, epochs: int = 60, reje
 
     A fifth of the rows is set aside. On them the temperature is chosen that
     makes the probabilities fit, then the threshold below which a share of
-    ``rejected`` of the correctly labelled texts falls.
+    ``rejected`` of the correctly labelled texts falls, 0.4 at most.
     """
     languages = tuple(sorted(set(labels)))
     if not languages:
         return LanguageModel((), np.zeros((BUCKETS, 0)), np.zeros(0), 1.0, 0.0)
     rng = np.random.default_rng(seed)
-    x = x / np.maximum(x.sum(axis=1, keepdims=True), 1)
+    x = x.astype(np.float32)
+    x /= np.maximum(x.sum(axis=1, keepdims=True), 1)
     y = np.searchsorted(languages, labels)
     weight = (len(y) / len(languages) / np.bincount(y, minlength=len(languages)))[y]
     order = rng.permutation(len(y))
     aside, used = order[: len(y) // 5], order[len(y) // 5 :]
-    embed, out = rng.normal(0, 0.1, (BUCKETS, dims)), rng.normal(0, 0.1, (dims, len(languages)))
+    embed, out = rng.normal(0, 0.1, (BUCKETS, dims)).astype(np.float32), rng.normal(0, 0.1, (dims, len(languages)))
     bias, target = np.zeros(len(languages)), np.eye(len(languages))[y]
     for epoch in range(epochs):
         rate = 4.0 * (1 - epoch / epochs)
@@ -99,11 +100,11 @@ def fit(x: np.ndarray, labels: list[str], dims: int = 16, epochs: int = 60, reje
         temperature = float(min(np.geomspace(0.25, 8, 21), key=loss))
         chances = _softmax(raw / temperature)
         right = chances.max(axis=1)[chances.argmax(axis=1) == truth]
-        threshold = float(min(np.quantile(right, rejected), 0.5)) if len(right) else 0.0
+        threshold = float(min(np.quantile(right, rejected), 0.4)) if len(right) else 0.0
     return LanguageModel(languages, table, bias, temperature, threshold)
 
 
-def train(docs: DataFrame, learn: Column, text: str = "text", lang: str = "lang", key: str = "doc_id", per_language: int = 800) -> LanguageModel:
+def train(docs: DataFrame, learn: Column, text: str = "text", lang: str = "lang", key: str = "doc_id", per_language: int = 500) -> LanguageModel:
     """Train on about ``per_language`` whole texts of each language among the rows where ``learn`` holds.
 
     The rows are drawn by a hash of ``key``. Rows without a language or
@@ -122,12 +123,18 @@ def train(docs: DataFrame, learn: Column, text: str = "text", lang: str = "lang"
 
     sample = drawn.select(F.col(quoted(lang)).cast("string").alias("lang"), F.col(quoted(key)).cast("string").alias("key"), F.col(quoted(text)).alias("text"))
     got = sorted(annotate(sample, ["text"], [StructField("counts", BinaryType())], start, ["lang", "key"]).collect(), key=lambda r: (r["lang"], r["key"] or "", r["counts"]))
-    counts = np.array([np.frombuffer(r["counts"], dtype="<u4") for r in got], dtype=np.float64).reshape(-1, BUCKETS)
+    counts = np.array([np.frombuffer(r["counts"], dtype="<u4") for r in got], dtype=np.float32).reshape(-1, BUCKETS)
     return fit(counts, [r["lang"] for r in got])
 
 
-def identify(docs: DataFrame, model: LanguageModel, text: str = "text", carry: list[str] | None = None) -> DataFrame:
-    """Add ``lang_pred``, ``score`` (its probability) and ``rejected`` to every row, from whole texts.
+def identify(
+    docs: DataFrame,
+    model: LanguageModel,
+    text: str = "text",
+    carry: list[str] | None = None,
+    names: tuple[str, str, str] = ("lang_pred", "score", "rejected"),
+) -> DataFrame:
+    """Add the language, its probability and whether it is rejected to every row, under ``names``, from whole texts.
 
     Null texts and texts without a letter are ``und`` with score 0 and rejected, as are texts whose
     score is below the model's threshold, which keep their likeliest language.
@@ -140,5 +147,5 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", carry: l
 
         return run
 
-    fields = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("rejected", BooleanType())]
+    fields = [StructField(n, t) for n, t in zip(names, (StringType(), DoubleType(), BooleanType()))]
     return annotate(docs, [text], fields, start, carry)

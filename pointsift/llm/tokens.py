@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 
 #: A worker remembers at most this many pieces, each of at most this many characters.
-MAX_PIECES, MAX_PIECE_CHARS = 500_000, 48
+MAX_PIECES, MAX_PIECE_CHARS = 250_000, 48
 
 _BEFORE_WORD = re.compile(r"(?= \S)")
 
