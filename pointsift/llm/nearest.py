@@ -80,40 +80,51 @@ def _affinity(queries: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return queries @ centroids[:, :-1].T - (centroids**2).sum(axis=1) / 2
 
 
-def scan(queries: np.ndarray, bounds: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, index: Index, neighbors: int, block: int = 16, doubt: float = 2.5) -> Iterator[tuple[int, int, float]]:
-    """(query id, row id, inner product) of the best ``neighbors`` rows for each query among ``rows``.
+def scan(
+    queries: np.ndarray, bounds: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray,
+    index: Index, neighbors: int, block: int = 16, doubt: float = 2.5, at_once: int = 64,
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Query ids, row ids and inner products of the best ``neighbors`` rows for each query among ``rows``.
 
     ``bounds`` holds an inner product that each query's neighbours reach in
-    any case. ``doubt`` is how many standard errors an estimate must lie
-    beyond the bound before its candidate is abandoned.
+    any case. After a random rotation, the share of a squared distance that
+    lies in the first d of D dimensions has mean d / D and the variance of a
+    beta distribution. A candidate is abandoned if its partial distance
+    exceeds what a row at the bound would show, by ``doubt`` standard errors.
     """
     turned = index.lift(rows) @ index.rotation
-    dims = turned.shape[1]
-    blocks = [(b, np.ascontiguousarray(turned[:, b : b + block])) for b in range(0, dims, block)]
     asked = np.concatenate([queries, np.zeros((len(queries), 1))], axis=1) @ index.rotation
-    lengths = (queries**2).sum(axis=1) + index.longest**2
-    for q in range(len(queries)):
-        left, partial = np.flatnonzero(row_ids != query_ids[q]), None
-        limit = max(lengths[q] - 2 * bounds[q], 0.0) * (1 + 1e-9) + 1e-12
-        for at, columns in blocks:
-            part = columns[left] - asked[q, at : at + block]
-            part = np.einsum("ij,ij->i", part, part)
-            partial = part if partial is None else partial + part
-            seen = min(at + block, dims)
-            stay = partial * (dims / seen) <= limit * (1 + doubt / np.sqrt(seen)) ** 2 if seen < dims else partial <= limit * (1 + 1e-6)
-            left, partial = left[stay], partial[stay]
-            if not len(left):
-                break
-        if len(left) > neighbors:
-            edge = np.partition(partial, neighbors - 1)[neighbors - 1]
-            left = left[partial <= edge * (1 + 1e-9) + 1e-12]
+    limits = np.maximum((queries**2).sum(axis=1) + index.longest**2 - 2 * bounds, 0) * (1 + 1e-9) + 1e-9 * index.longest**2
+    dims = turned.shape[1]
+    for first in range(0, len(queries), at_once):
+        q, limit = asked[first : first + at_once], limits[first : first + at_once]
+        partial = np.zeros((len(q), len(rows)))
+        who = which = None
+        for start in range(0, dims, block):
+            end = min(start + block, dims)
+            a, b = q[:, start:end], turned[:, start:end]
+            share = min(1.0, end / dims + doubt * np.sqrt(2 * end * (dims - end) / (dims**2 * (dims + 2))))
+            if who is None:
+                # Most candidates are still in the race: one matrix product extends all of them.
+                partial += (a**2).sum(axis=1)[:, None] + (b**2).sum(axis=1) - 2 * (a @ b.T)
+                stay = partial <= (limit * share)[:, None]
+                if end == dims or np.count_nonzero(stay) < stay.size / 10:
+                    who, which = np.nonzero(stay)
+                    partial = partial[who, which]
+            else:
+                partial = partial + ((a[who] - b[which]) ** 2).sum(axis=1)
+                stay = partial <= limit[who] * share
+                who, which, partial = who[stay], which[stay], partial[stay]
+        other = query_ids[first + who] != row_ids[which]
+        who, which = first + who[other], which[other]
         # Products are summed dimension by dimension, so that equal vectors get equal scores.
-        exact = np.zeros(len(left))
+        exact = np.zeros(len(who))
         for d in range(queries.shape[1]):
-            exact += rows[left, d] * queries[q, d]
-        order = np.lexsort((row_ids[left], -exact))[:neighbors]
-        for i in order:
-            yield int(query_ids[q]), int(row_ids[left[i]]), float(exact[i])
+            exact += rows[which, d] * queries[who, d]
+        order = np.lexsort((row_ids[which], -exact, who))
+        who, which, exact = who[order], which[order], exact[order]
+        best = np.arange(len(who)) - np.searchsorted(who, who) < neighbors
+        yield query_ids[who[best]], row_ids[which[best]], exact[best]
 
 
 def nearest_neighbors(
@@ -150,7 +161,7 @@ def nearest_neighbors(
     if not drawn:
         drawn = valid.select("id", "v").limit(sample).collect()
     drawn.sort(key=lambda r: r["id"])
-    index = fit_index(np.array([r["v"] for r in drawn]), longest, int(min(1024, max(1, np.sqrt(total) / 2))), neighbors, recall)
+    index = fit_index(np.array([r["v"] for r in drawn]), longest, int(min(1024, max(1, np.sqrt(total) / 4))), neighbors, recall)
     sample_ids = np.array([r["id"] for r in drawn])
 
     def home(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,8 +175,9 @@ def nearest_neighbors(
             q = np.stack(batch["v"].to_numpy())
             products = q @ index.sample.T
             products[batch["id"].to_numpy()[:, None] == sample_ids[None, :]] = -np.inf
-            # Twice as many rows reach the bound as are asked for, so that a rare wrong verdict costs no place.
-            bound = np.partition(products, -2 * neighbors, axis=1)[:, -2 * neighbors] if products.shape[1] > 2 * neighbors else -np.inf
+            # Many more rows reach the bound than are asked for: enough lie in the lists visited, whatever the query.
+            reach = 8 * neighbors
+            bound = np.partition(products, -reach, axis=1)[:, -reach] if products.shape[1] > reach else -np.inf
             batch["bound"] = np.maximum(bound, -4 * longest**2)
             batch["lists"] = list(np.argsort(-_affinity(q, index.centroids), axis=1)[:, : index.probes])
             yield batch
@@ -184,11 +196,12 @@ def nearest_neighbors(
     dealt_queries = dealt_queries.select("list", spread("row_parts").alias("r"), part("query_parts").alias("q"), "id", "v", "bound")
 
     def search(asking: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(asking) and len(there):
-            q, x = np.stack(asking["v"].to_numpy()), np.stack(there["v"].to_numpy())
-            found = list(scan(q, asking["bound"].to_numpy(), asking["id"].to_numpy(), x, there["id"].to_numpy(), index, neighbors))
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+        names = ["query_id", "vec_id", "score"]
+        if not len(asking) or not len(there):
+            return pd.DataFrame([], columns=names)
+        q, x = np.stack(asking["v"].to_numpy()), np.stack(there["v"].to_numpy())
+        found = scan(q, asking["bound"].to_numpy(), asking["id"].to_numpy(), x, there["id"].to_numpy(), index, neighbors)
+        return pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found)))))
 
     near = dealt_queries.groupBy("list", "r", "q").cogroup(dealt_rows.groupBy("list", "r", "q"))
     found = near.applyInPandas(search, "query_id long, vec_id long, score double")
