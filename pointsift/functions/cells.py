@@ -19,6 +19,11 @@ from pyspark.sql import functions as F
 CELL_RULES = ("shift", "truncate")
 
 
+# Cell numbers end here. Coordinates too large for a number of their own share
+# the outermost cell, which leaves room for the cells around it.
+OUTERMOST = float(2 ** 62)
+
+
 def cell_side(radius: float) -> float:
     """Side of a grid cell for radius ``radius``: ``D / (2 * sqrt(2))``."""
     return radius / (2 * math.sqrt(2))
@@ -31,11 +36,12 @@ def is_finite(col: Column | str) -> Column:
 
 
 def cell_index(col: Column | str, radius: float, rule: str = "shift") -> Column:
-    """Cell index of a coordinate under ``rule`` as a BIGINT column."""
+    """Cell index of a coordinate under ``rule`` as a BIGINT column, between -2^62 - 1 and 2^62."""
     if rule not in CELL_RULES:
         raise ValueError(f"unknown cell rule {rule!r}; expected one of {CELL_RULES}")
     c = F.col(col) if isinstance(col, str) else col
-    truncated = (c / F.lit(cell_side(radius))).cast("long")
+    scaled = F.greatest(F.least(c / F.lit(cell_side(radius)), F.lit(OUTERMOST)), F.lit(-OUTERMOST))
+    truncated = scaled.cast("long")
     if rule == "truncate":
         return truncated
     return truncated - F.when(c < 0, F.lit(1)).otherwise(F.lit(0)).cast("long")

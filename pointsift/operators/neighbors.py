@@ -18,8 +18,10 @@ equi-join on a private grid instead of a theta join:
 
 The grid geometry keeps a relative margin of ``1e-3`` on both sides, so
 rounding in the cell assignment can never move a pair across the line between
-"counted without a test", "tested" and "too far". Coordinates must satisfy
-``|v| / side < 2^40`` so that cell numbers are exact; larger magnitudes raise.
+"counted without a test", "tested" and "too far". That needs exact cell
+numbers, which this grid has up to ``|v| / side < 2^40``. Points farther out
+are searched on a second grid whose cells widen with the magnitude of the
+coordinate, and every pair that it brings together is tested.
 
 With a cap, a location that reaches the pair step has at most ``cap`` points in
 its full block, so each point is compared with at most ``cells * cap`` probing
@@ -34,6 +36,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pointsift.functions.cells import OUTERMOST
 from pointsift.operators.grid import check_radius
 
 # Grid side as a fraction of the radius: coarse for the capped search, where
@@ -76,24 +79,45 @@ def _offset_array(offsets: Sequence[tuple[int, ...]], names: Sequence[str]) -> C
 
 
 def _grid_cell(col: Column, side: float) -> Column:
-    return F.floor(col / F.lit(side)).cast("long")
+    """Cell number; all coordinates too large for one share the outermost cell."""
+    return F.floor(F.greatest(F.least(col / F.lit(side), F.lit(OUTERMOST)), F.lit(-OUTERMOST))).cast("long")
 
 
-def _counted_once(*scaled: Column) -> Column:
-    """1 for a point whose scaled coordinates are in the grid's exact range.
+def _far_cell(v: Column, radius: float) -> Column:
+    """Cell number of a coordinate of any finite magnitude.
 
-    The range check sits inside the count of the locations aggregate rather
-    than in the cell keys, so the optimizer can never evaluate it ahead of
-    the caller's own filters (for instance through a filter inferred from a
-    join on the keys).
+    Cells are at least ``D`` wide. Their width is a power of two that doubles
+    with the coordinate's, so cell numbers stay small and exact, and every
+    border between two widths is also a border between two cells.
     """
-    ok = None
-    for c in scaled:
-        cond = F.abs(c) < F.lit(MAX_CELL)
-        ok = cond if ok is None else ok & cond
-    return F.when(ok, F.lit(1)).otherwise(
-        F.raise_error(F.lit("coordinate too large for the neighbour grid (|value| / cell side >= 2^40)"))
-    ).cast("long")
+    least = math.ceil(math.log2(radius))
+    size = F.abs(v)
+    # The logarithm may round up to the next power of two, which the comparison takes back.
+    guess = F.floor(F.log2(F.greatest(size, F.lit(2.0 ** (least + 36)))))
+    power = guess - F.when(size < F.pow(F.lit(2.0), guess), 1).otherwise(0)
+    power = F.greatest(power, F.lit(least + 36))
+    cell = F.floor(v / F.pow(F.lit(2.0), power - 36))
+    return (cell + (power - least) * F.lit(1 << 40)).cast("long")
+
+
+def _far_counts(targets: DataFrame, probes: DataFrame, keys: Sequence[str], radius: float) -> DataFrame:
+    """``keys..., _x, _y, _n`` for probe locations, counted among weighted target locations at any magnitude."""
+    def reached(c: str) -> Column:
+        v = F.col(c)
+        return F.array_distinct(F.array(*[_far_cell(v + F.lit(d), radius) for d in (-radius, 0.0, radius)]))
+
+    asked = probes.select(*keys, "_x", "_y", F.explode(reached("_x")).alias("_fa"), F.col("_y").alias("_yy"))
+    asked = asked.select(*keys, "_x", "_y", "_fa", F.explode(reached("_yy")).alias("_fb"))
+    there = targets.select(
+        *keys, _far_cell(F.col("_x"), radius).alias("_fa"), _far_cell(F.col("_y"), radius).alias("_fb"),
+        F.col("_x").alias("_tx"), F.col("_y").alias("_ty"), "_w",
+    )
+    return (
+        asked.join(_partner_side(there), [*keys, "_fa", "_fb"])
+        .filter(_squared_distance(F.col("_x"), F.col("_y"), F.col("_tx"), F.col("_ty")) < F.lit(float(radius) ** 2))
+        .groupBy(*keys, "_x", "_y")
+        .agg((F.sum("_w") - 1).alias("_n"))
+    )
 
 
 def _cell_bounds(x: Column, y: Column, a: Column, b: Column, side: float) -> tuple[Column, Column]:
@@ -170,11 +194,13 @@ def neighbor_counts(points: DataFrame, radius: float, cap: int | None = None,
             *extra,
         )
 
+    def beyond(limit: float) -> Column:
+        return F.greatest(F.abs("_x"), F.abs("_y")) >= F.lit(limit * side)
+
     loc_keys = [*keys, "_a", "_b", "_x", "_y"]
     pts = located(points)
-    locations = pts.groupBy(*loc_keys).agg(
-        F.sum(_counted_once(F.col("_x") / F.lit(side), F.col("_y") / F.lit(side))).alias("_w")
-    )
+    everywhere = pts.groupBy(*loc_keys).agg(F.count(F.lit(1)).alias("_w"))
+    locations = everywhere.filter(~beyond(MAX_CELL))
     cells = locations.groupBy(*keys, "_a", "_b").agg(F.sum("_w").alias("_size"))
 
     full_counts = (
@@ -193,11 +219,14 @@ def neighbor_counts(points: DataFrame, radius: float, cap: int | None = None,
     )
 
     probe_pts = located(points if probes is None else probes, carry)
-    probe_locs = (
-        locations.select(*loc_keys)
+    all_probes = (
+        everywhere.select(*loc_keys)
         if probes is None
         else located(probes).select(*loc_keys).dropDuplicates()
     )
+    # Probes up to half the exact range find all their neighbours within it.
+    probe_locs = all_probes.filter(~beyond(MAX_CELL / 2))
+    far_probes = all_probes.filter(beyond(MAX_CELL / 2))
     with_full = probe_locs.join(full_counts, [*keys, "_a", "_b"])
 
     if cap is not None:
@@ -255,6 +284,12 @@ def neighbor_counts(points: DataFrame, radius: float, cap: int | None = None,
     if cap is not None:
         counted = counted.select(*loc_keys, F.least(F.col("_n"), F.lit(cap).cast("long")).alias("_n"))
         counted = counted.unionByName(settled)
+    far = _far_counts(everywhere.filter(beyond(MAX_CELL / 4)), far_probes, keys, radius)
+    if cap is not None:
+        far = far.withColumn("_n", F.least("_n", F.lit(cap).cast("long")))
+    counted = counted.unionByName(
+        far.select(*keys, _grid_cell(F.col("_x"), side).alias("_a"), _grid_cell(F.col("_y"), side).alias("_b"), "_x", "_y", "_n")
+    )
 
     return probe_pts.join(counted, loc_keys).select(
         *keys,
@@ -315,22 +350,24 @@ def points_near(probes: DataFrame, points: DataFrame, radius: float,
 ND_GRID_DIMS = 3
 
 
-# Largest supported dimension of d-dimensional points; the squared distance is
-# written out per coordinate so that it compiles into plain arithmetic.
-ND_MAX_DIMS = 16
+# The squared distance is written out for this many coordinates, so that it
+# compiles into plain arithmetic; an array expression adds any others.
+ND_WRITTEN_DIMS = 8
 
 
-def _nd_squared_distance(a: Column, b: Column, dims: int) -> Column:
+def _nd_squared_distance(a: Column, b: Column) -> Column:
     """Sum of squared coordinate differences, in coordinate order.
 
     Coordinates beyond an array's length contribute exactly 0, so one
-    expression serves every dimension up to ``dims``.
+    expression serves every dimension.
     """
     total = F.lit(0.0).cast("double")
-    for k in range(dims):
+    for k in range(ND_WRITTEN_DIMS):
         diff = F.get(a, k) - F.get(b, k)
         total = total + F.coalesce(diff * diff, F.lit(0.0))
-    return total
+    squares = F.zip_with(a, b, lambda p, q: (p - q) * (p - q))
+    others = F.slice(squares, ND_WRITTEN_DIMS + 1, F.greatest(F.size(squares) - ND_WRITTEN_DIMS, F.lit(0)))
+    return F.when(F.size(a) > ND_WRITTEN_DIMS, F.aggregate(others, total, lambda s, v: s + v)).otherwise(total)
 
 
 def neighbor_counts_nd(points: DataFrame, radius: float, cap: int | None = None,
@@ -350,9 +387,6 @@ def neighbor_counts_nd(points: DataFrame, radius: float, cap: int | None = None,
     side = float(radius)
     sq_radius = F.lit(float(radius) * float(radius))
     cell_cols = [f"_c{k}" for k in range(ND_GRID_DIMS)]
-    dims = points.select(F.max(F.size(coords))).first()[0] or 0
-    if dims > ND_MAX_DIMS:
-        raise ValueError(f"points have {dims} coordinates; at most {ND_MAX_DIMS} are supported")
 
     def cell(k: int) -> Column:
         return F.when(F.size("_p") > k, _grid_cell(F.col("_p")[k], side)).otherwise(
@@ -368,24 +402,23 @@ def neighbor_counts_nd(points: DataFrame, radius: float, cap: int | None = None,
         *[cell(k).alias(c) for k, c in enumerate(cell_cols)],
     )
     loc_keys = [*keys, *cell_cols, "_p"]
-    largest = F.array_max(F.transform("_p", lambda v: F.abs(v)))
-    locations = pts.groupBy(*loc_keys).agg(
-        F.sum(_counted_once(largest / F.lit(side))).alias("_w")
-    )
+    locations = pts.groupBy(*loc_keys).agg(F.count(F.lit(1)).alias("_w"))
 
     pending = locations
     settled = None
     if cap is not None:
         fine = F.lit(float(radius)) / F.sqrt(F.size("_p").cast("double")) * F.lit(1 - MARGIN)
         with_fine = locations.withColumn(
-            "_fine", F.transform("_p", lambda v: F.floor(v / fine))
+            "_fine", F.transform("_p", lambda v: F.floor(F.greatest(F.least(v / fine, F.lit(OUTERMOST)), F.lit(-OUTERMOST))))
         )
         fine_sizes = with_fine.groupBy(*keys, "_fine").agg(F.sum("_w").alias("_fine_n"))
         tagged = with_fine.join(fine_sizes, [*keys, "_fine"])
-        settled = tagged.filter(F.col("_fine_n") > cap).select(
+        # Fine cells are only exact up to a magnitude; beyond it every pair is tested.
+        exact = F.forall("_p", lambda v: F.abs(v) < F.lit(MAX_CELL) * fine)
+        settled = tagged.filter((F.col("_fine_n") > cap) & exact).select(
             *loc_keys, F.lit(cap).cast("long").alias("_n")
         )
-        pending = tagged.filter(F.col("_fine_n") <= cap).select(*loc_keys)
+        pending = tagged.filter((F.col("_fine_n") <= cap) | ~exact).select(*loc_keys)
 
     offsets = [
         (a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)
@@ -408,7 +441,7 @@ def neighbor_counts_nd(points: DataFrame, radius: float, cap: int | None = None,
             *[(F.col(c) + F.col(d)).alias(f"_t{c}") for c, d in zip(cell_cols, names)],
         )
         .join(_partner_side(targets), [*keys, *[f"_t{c}" for c in cell_cols]])
-        .filter(_nd_squared_distance(F.col("_p"), F.col("_tp"), dims) < sq_radius)
+        .filter(_nd_squared_distance(F.col("_p"), F.col("_tp")) < sq_radius)
         .groupBy(*loc_keys)
         .agg((F.sum("_w") - 1).alias("_n"))
     )

@@ -89,8 +89,8 @@ def words_per_document(docs: DataFrame) -> DataFrame:
     parts = split_words("text")
     return docs.select(
         "doc_id",
-        F.coalesce(F.size(parts), F.lit(0)).cast("long").alias("n_words"),
-        F.coalesce(F.size(F.array_distinct(parts)), F.lit(0)).cast("long").alias("n_distinct"),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(parts)).cast("long").alias("n_words"),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(F.array_distinct(parts))).cast("long").alias("n_distinct"),
     )
 
 
@@ -124,22 +124,16 @@ def top_words(counts: DataFrame, k: int) -> DataFrame:
 def duplicate_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, first_doc_id, n_copies`` for every document whose text repeats.
 
-    Texts are compared exactly. A first pass groups by a 256-bit digest of the
-    text, so only digests seen twice or more reach the exact grouping on the
-    text itself; unique documents never ship their text through a shuffle
-    keyed on it.
+    Texts are compared by length and 256-bit digest, so no text is shuffled.
+    Copies are counted before they are sent, however many a text has.
     """
     keyed = docs.filter(F.col("text").isNotNull()).select(
-        "doc_id", "text", F.sha2(F.col("text"), 256).alias("digest")
+        "doc_id", F.sha2(F.col("text"), 256).alias("digest"), F.octet_length("text").alias("size")
     )
-    repeated = (
-        keyed.groupBy("digest").agg(F.count(F.lit(1)).alias("c")).filter(F.col("c") > 1).select("digest")
-    )
-    candidates = keyed.join(repeated, "digest", "left_semi")
-    groups = candidates.groupBy("text").agg(
+    groups = keyed.groupBy("digest", "size").agg(
         F.min("doc_id").alias("first_doc_id"), F.count(F.lit(1)).alias("n_copies")
     ).filter(F.col("n_copies") > 1)
-    return candidates.join(groups, "text").select("doc_id", "first_doc_id", "n_copies")
+    return keyed.join(groups, ["digest", "size"]).select("doc_id", "first_doc_id", "n_copies")
 
 
 def heavy_hitters(docs: DataFrame, share: float, buckets: int = 64) -> DataFrame:

@@ -67,6 +67,10 @@ class MergeSettings:
     hourly: bool = False
 
 
+# The hour of ``ts`` without a detour over the session's time zone.
+HOUR_OF_EVENT = "make_timestamp_ntz(year(ts), month(ts), day(ts), hour(ts), 0, 0)"
+
+
 class PickupMerger:
     """Merges batches of raw deliveries into stored tables under ``root``."""
 
@@ -131,7 +135,7 @@ class PickupMerger:
 
             def cells(rows: DataFrame, sign: int) -> DataFrame:
                 pts = rows.filter(src.valid_position())
-                window = [F.date_trunc("hour", "ts").alias("window_start")] if s.hourly else []
+                window = [F.expr(HOUR_OF_EVENT).alias("window_start")] if s.hourly else []
                 return pts.select(
                     *window,
                     cell_index("lat", s.radius).alias("i"), cell_index("lon", s.radius).alias("j"),

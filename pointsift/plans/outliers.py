@@ -68,7 +68,7 @@ class OutlierReport:
 
 
 def outlier_report(points: DataFrame, radius: float, min_neighbors: int, k: int,
-                   exact_limit: int | None = 200_000, rule: str = "shift",
+                   exact_limit: int | None = None, rule: str = "shift",
                    keys: Sequence[str] = (), order_id: str = "id") -> OutlierReport:
     """Point count, exact outliers under a size limit, and the grid summary.
 
@@ -163,11 +163,11 @@ def min_neighbors_sweep(points: DataFrame, radius: float, thresholds: Sequence[i
         grid.check_threshold("min_neighbors", m)
     top = max(thresholds)
     ms = F.array(*[F.lit(m) for m in thresholds])
-    counts = neighbor_counts(points, radius, cap=top).select("neighbors")
+    counts = neighbor_counts(points, radius, cap=top).groupBy("neighbors").agg(F.count(F.lit(1)).alias("n"))
     n_outliers = (
-        counts.select(F.explode(ms).alias("m"), "neighbors")
+        counts.select(F.explode(ms).alias("m"), "neighbors", "n")
         .groupBy("m")
-        .agg(F.sum(F.when(F.col("neighbors") < F.col("m"), 1).otherwise(0)).cast("long").alias("n_outliers"))
+        .agg(F.sum(F.when(F.col("neighbors") < F.col("m"), F.col("n")).otherwise(0)).cast("long").alias("n_outliers"))
     )
     hoods = grid.cell_neighborhoods(grid.cell_counts(points, radius, rule))
     approx = (

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import random
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsift.operators import grid
@@ -126,6 +126,11 @@ def radius_for_outlier_budget(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- estimates ---------------------------------------------------------------
 
+def _drawn(seed: int, rate: float) -> Column:
+    """Whether a point is in the sample: a fixed property of its id, so that every evaluation draws the same points."""
+    return F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 30)) < F.lit(int(rate * (1 << 30)))
+
+
 def sampled_outlier_share(points: DataFrame, radius: float, min_neighbors: int,
                           seed: int | None = None, z: float = 3.5) -> DataFrame:
     """``fraction_est``: share of exact outliers, testing only a sample.
@@ -150,7 +155,7 @@ def sampled_outlier_share(points: DataFrame, radius: float, min_neighbors: int,
     rate = 1.0 if unc == 0 else min(1.0, 1.0 / (1.0 + (allowed / z) ** 2 / unc))
     seed = random.randrange(1 << 30) if seed is None else seed
     uncertain = status.filter(F.col("status") == grid.STATUS_UNCERTAIN).select("id", "x", "y")
-    sample = uncertain if rate >= 1.0 else uncertain.filter(F.rand(seed) < rate)
+    sample = uncertain if rate >= 1.0 else uncertain.filter(_drawn(seed, rate))
     counts = neighbor_counts(points, radius, cap=min_neighbors, probes=sample)
     found = counts.filter(F.col("neighbors") < min_neighbors).count()
     estimate = (sure + found / rate) / n
@@ -180,7 +185,7 @@ def neighbor_count_quantiles(points: DataFrame, radius: float,
     needed = math.ceil(math.log(2 / failure) / (2 * rank_error ** 2))
     n = points.count()
     seed = random.randrange(1 << 30) if seed is None else seed
-    probes = points if n <= needed else points.filter(F.rand(seed) < min(1.0, 1.5 * needed / n))
+    probes = points if n <= needed else points.filter(_drawn(seed, min(1.0, 1.5 * needed / n)))
     counts = neighbor_counts(points, radius, probes=probes)
     qs = list(quantiles)
     row = counts.agg(
