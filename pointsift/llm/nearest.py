@@ -32,6 +32,7 @@ class Index:
     longest: float
     probes: int
     sample: np.ndarray
+    homes: np.ndarray
 
     def lift(self, x: np.ndarray) -> np.ndarray:
         """Add the coordinate that gives all vectors one length, so that the largest inner product is the least distance."""
@@ -49,7 +50,7 @@ def fit_index(sample: np.ndarray, longest: float, lists: int, neighbors: int, re
     rng = np.random.default_rng(seed)
     dims = sample.shape[1]
     rotation = np.linalg.qr(rng.normal(size=(dims + 1, dims + 1)))[0]
-    index = Index(np.zeros((0, dims + 1)), rotation, longest, lists, sample)
+    index = Index(np.zeros((0, dims + 1)), rotation, longest, lists, sample, np.zeros(0, int))
     lifted = index.lift(sample)
     centroids = lifted[rng.permutation(len(lifted))[:lists]].copy()
     nearest = lambda x: (x @ centroids.T - (centroids**2).sum(axis=1) / 2).argmax(axis=1)
@@ -72,7 +73,7 @@ def fit_index(sample: np.ndarray, longest: float, lists: int, neighbors: int, re
         probes = 1 + int(np.quantile(needed, recall, method="higher"))
     smallest = np.cumsum(np.sort(np.bincount(home, minlength=len(centroids))))
     enough = 1 + int(np.searchsorted(smallest, min(4 * neighbors, len(sample))))
-    return Index(centroids, rotation, longest, min(len(centroids), max(probes, enough)), sample)
+    return Index(centroids, rotation, longest, min(len(centroids), max(probes, enough)), sample, home)
 
 
 def _affinity(queries: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -175,11 +176,15 @@ def nearest_neighbors(
             q = np.stack(batch["v"].to_numpy())
             products = q @ index.sample.T
             products[batch["id"].to_numpy()[:, None] == sample_ids[None, :]] = -np.inf
-            # Many more rows reach the bound than are asked for: enough lie in the lists visited, whatever the query.
-            reach = 8 * neighbors
+            # The bound comes from rows in the lists visited, so at least that many are found there.
+            lists = np.argsort(-_affinity(q, index.centroids), axis=1)[:, : index.probes]
+            visited = np.zeros((len(q), len(index.centroids)), dtype=bool)
+            np.put_along_axis(visited, lists, True, axis=1)
+            products[~visited[:, index.homes]] = -np.inf
+            reach = 2 * neighbors
             bound = np.partition(products, -reach, axis=1)[:, -reach] if products.shape[1] > reach else -np.inf
             batch["bound"] = np.maximum(bound, -4 * longest**2)
-            batch["lists"] = list(np.argsort(-_affinity(q, index.centroids), axis=1)[:, : index.probes])
+            batch["lists"] = list(lists)
             yield batch
 
     rows = saved(valid.select("id", "v").mapInPandas(home, "id long, v array<double>, list long"))
