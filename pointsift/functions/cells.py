@@ -45,3 +45,11 @@ def cell_index(col: Column | str, radius: float, rule: str = "shift") -> Column:
     if rule == "truncate":
         return truncated
     return truncated - F.when(c < 0, F.lit(1)).otherwise(F.lit(0)).cast("long")
+
+
+def whole_cell(col: str, radius: float, rule: str = "shift") -> Column:
+    """Cell index as a whole DOUBLE, for coordinates of any finite size."""
+    scaled = F.col(col) / F.lit(cell_side(radius))
+    # Doubles from 2^53 on are whole already; adding zero turns -0 into 0.
+    whole = F.when(F.abs(scaled) < F.lit(2.0 ** 53), scaled.cast("long").cast("double")).otherwise(scaled) + F.lit(0.0)
+    return whole - F.when(F.col(col) < 0, 1.0).otherwise(0.0) if rule == "shift" else whole

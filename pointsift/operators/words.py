@@ -157,3 +157,17 @@ def approx_distinct_words(docs: DataFrame, relative_error: float = 0.01) -> Data
     return words(docs, keep=()).agg(
         F.approx_count_distinct("word", rsd=relative_error).cast("double").alias("n_distinct_est")
     )
+
+
+def keywords(frequencies: DataFrame, n_docs: int, k: int) -> DataFrame:
+    """``doc_id, rank, word, tf, score``: per document, the ``k`` words frequent in it and rare elsewhere.
+
+    ``frequencies`` has one row per document and word; ``n_docs`` is the size of the corpus.
+    """
+    from pointsift.operators.grid import ranked
+
+    spread = frequencies.groupBy("word").agg(F.count(F.lit(1)).alias("n_docs"))
+    score = F.round(F.col("tf") * F.log(F.lit(float(n_docs)) / F.col("n_docs")), 6)
+    scored = frequencies.join(spread, "word").select("doc_id", "word", "tf", score.alias("score"))
+    top = ranked(scored, [F.col("score").desc(), F.col("word").asc()], k, keys=("doc_id",))
+    return top.select("doc_id", "rank", "word", "tf", "score")

@@ -112,3 +112,13 @@ def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_word_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
     """``word, n_est`` for words with at least 0.1% of all occurrences."""
     return w.heavy_hitters(_docs(spark, base_dir), HEAVY_SHARE)
+
+
+def document_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``doc_id, rank, word, tf, score``: the 10 words that set each document apart.
+
+    A word scores by its occurrences in the document times the logarithm of
+    all documents over those that contain it; ties go to the smaller word.
+    """
+    docs = _docs(spark, base_dir)
+    return w.keywords(w.term_frequencies(docs), docs.count(), 10)

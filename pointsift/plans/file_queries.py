@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointsift.functions.cells import whole_cell
 from pointsift.operators import grid
 from pointsift.operators.neighbors import neighbor_counts
 from pointsift.plans import outliers
@@ -178,3 +179,20 @@ def exact_outlier_files(spark: SparkSession, base_dir: str) -> FileJobResult:
 def exact_outlier_file_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """``file_name, valid, first_bad_line_no, n_points, n_outliers, min_neighbors_seen``."""
     return exact_outlier_files(spark, base_dir).summary
+
+
+def point_file_top_cells_per_rule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per usable file and rank, the smallest cells under both cell rules, side by side.
+
+    Cell numbers are whole doubles, so coordinates of any size have a cell.
+    """
+    points = _usable(spark, base_dir)
+    found = None
+    for rule in ("shift", "truncate"):
+        cells = points.select("file_name", whole_cell("x", RADIUS, rule).alias("i"), whole_cell("y", RADIUS, rule).alias("j"))
+        cells = cells.groupBy("file_name", "i", "j").agg(F.count(F.lit(1)).alias("size"))
+        top = grid.smallest_cells(cells, TOP_K, keys=FILE).select(
+            "file_name", "rank", *[F.col(c).alias(f"{rule}_{c}") for c in ("i", "j", "size")]
+        )
+        found = top if found is None else found.join(top, ["file_name", "rank"], "full")
+    return found
