@@ -8,10 +8,11 @@ Deliveries arrive in batches. Merging a batch
 * re-tests only the points near a changed position: a point's neighbour count
   can change only if a pickup appeared, vanished or moved within ``D`` of it.
 
-Each merge writes new versions of the stored tables and then commits the
-batch, so a stopped job resumes with the next batch, and merging a batch that
-is already in the state changes nothing (its rows are not newer than what is
-stored, so no pickup changes).
+A merge stores only what the batch changed; the changes are folded together
+when a table is read, and into one folder every few batches. The batch counts
+once it is committed, so a stopped job resumes with the next batch. Merging a
+batch that is already in the state changes nothing: its rows are not newer
+than what is stored.
 """
 
 from __future__ import annotations
@@ -22,40 +23,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsift.functions.cells import cell_index
-from pointsift.operators.neighbors import neighbor_counts, points_near
-from pointsift.plans.storage import CommitLog, VersionedTable, write_table
+from pointsift.operators.neighbors import neighbor_counts
+from pointsift.plans.storage import ChangeLog, CommitLog, write_table
 from pointsift.sources import pickups as src
 
 STATE_SCHEMA = "pickup_id long, ts timestamp_ntz, received_at timestamp_ntz, lat double, lon double, base string"
 
 
-def _points_of(rows: DataFrame) -> DataFrame:
-    return rows.filter(src.valid_position()).select(
-        F.col("pickup_id").alias("id"), F.col("lat").alias("x"), F.col("lon").alias("y")
-    )
+#: Cells beyond this number are one cell; it only decides which points are looked at again.
+FARTHEST_CELL = 1e15
 
 
 def _near_region(points: DataFrame, positions: DataFrame, radius: float) -> DataFrame:
-    """The points lying within ``2 * radius`` of some position (and a few more).
+    """The points within ``2 * radius`` of some position (and a few more), with ``recount``.
 
-    Cells of side ``radius`` around the positions are widened by three cells in
-    each direction, which covers ``2 * radius`` with room for rounding.
+    ``recount`` marks those that may lie within ``radius`` of a position. Both
+    are settled by cells of side ``radius``: two cells away for ``recount``
+    and four for the rest, one more each time than exact arithmetic needs.
     """
-    def cell(df: DataFrame) -> DataFrame:
-        return df.withColumn("_ra", F.floor(F.col("x") / radius).cast("long")).withColumn(
-            "_rb", F.floor(F.col("y") / radius).cast("long"))
+    def cell(v: str):
+        return F.floor(F.greatest(F.least(F.col(v) / radius, F.lit(FARTHEST_CELL)), F.lit(-FARTHEST_CELL)))
 
     reach = F.array(*[
-        F.struct(F.lit(a).cast("long").alias("_da"), F.lit(b).cast("long").alias("_db"))
-        for a in range(-3, 4) for b in range(-3, 4)
+        F.struct(F.lit(a).alias("da"), F.lit(b).alias("db"), F.lit(max(abs(a), abs(b)) <= 2).alias("recount"))
+        for a in range(-4, 5) for b in range(-4, 5)
     ])
     region = (
-        cell(positions).select("_ra", "_rb").dropDuplicates()
-        .select("_ra", "_rb", F.inline(reach))
-        .select((F.col("_ra") + F.col("_da")).alias("_ra"), (F.col("_rb") + F.col("_db")).alias("_rb"))
-        .dropDuplicates()
+        positions.select(cell("x").alias("a"), cell("y").alias("b")).distinct()
+        .select("a", "b", F.inline(reach))
+        .groupBy((F.col("a") + F.col("da")).alias("a"), (F.col("b") + F.col("db")).alias("b"))
+        .agg(F.max("recount").alias("recount"))
     )
-    return cell(points).join(region, ["_ra", "_rb"], "left_semi").drop("_ra", "_rb")
+    return points.select("*", cell("x").alias("a"), cell("y").alias("b")).join(region, ["a", "b"]).drop("a", "b")
+
+
+def _cells_with_points(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("size").cast("long").alias("size")).filter("size != 0")
+
+
+def _latest_outliers(rows: DataFrame) -> DataFrame:
+    """The last word on every id; null ``neighbors`` means that it is no outlier any more."""
+    last = rows.groupBy("id").agg(F.max(F.struct("step", "neighbors")).alias("last"))
+    return last.select("id", "last.neighbors", "last.step").filter("neighbors IS NOT NULL")
 
 
 @dataclass
@@ -78,9 +87,13 @@ class PickupMerger:
         self.spark = spark
         self.root = root.rstrip("/")
         self.settings = settings
-        self.state = VersionedTable(spark, self.root, "state")
-        self.histogram = VersionedTable(spark, self.root, "histogram")
-        self.outliers = VersionedTable(spark, self.root, "outliers")
+        self.hist_keys = ["window_start", "i", "j"] if settings.hourly else ["i", "j"]
+        self.state = ChangeLog(spark, self.root, "state", STATE_SCHEMA, src.latest_pickups)
+        hist_schema = ("window_start timestamp_ntz, " if settings.hourly else "") + "i long, j long, size long"
+        self.histogram = ChangeLog(
+            spark, self.root, "histogram", hist_schema, lambda rows: _cells_with_points(rows, self.hist_keys))
+        self.outliers = ChangeLog(
+            spark, self.root, "outliers", "id long, neighbors long, step long", _latest_outliers)
         self.batches = CommitLog(spark, f"{self.root}/batches")
         # The commit log is read once; this object then tracks its own commits.
         self._done = self.batches.committed()
@@ -90,102 +103,72 @@ class PickupMerger:
     def merged_batches(self) -> set[str]:
         return set(self._done)
 
-    def _current(self) -> tuple[DataFrame, DataFrame, DataFrame, int]:
-        seq = self._seq
-        empty_state = self.spark.createDataFrame([], STATE_SCHEMA)
-        read = self.spark.read.parquet
-        state = read(self.state.path(seq)) if seq else empty_state
-        hist = (
-            read(self.histogram.path(seq)) if seq and self.settings.keep_histogram else
-            self.spark.createDataFrame(
-                [], ("window_start timestamp_ntz, " if self.settings.hourly else "") + "i long, j long, size long"
-            )
-        )
-        outs = (
-            read(self.outliers.path(seq)) if seq and self.settings.keep_outliers else
-            self.spark.createDataFrame([], "id long, neighbors long")
-        )
-        return state, hist, outs, seq
-
     def merge(self, batch: DataFrame, name: str) -> bool:
         """Merge ``batch`` (raw pickup rows); False when it was merged before."""
-        if name in self.merged_batches():
+        if name in self._done:
             return False
-        state, hist, outs, seq = self._current()
-        s = self.settings
-        incoming = src.latest_pickups(batch)
-        ids = incoming.select("pickup_id")
-        old = state.join(ids, "pickup_id", "left_semi")
-        new_state = src.latest_pickups(state.unionByName(incoming))
-        new_rows = new_state.join(ids, "pickup_id", "left_semi")
-        seq += 1
-        new_state = self._write(self.state, new_state, seq)
-        # The batch's changes are small and used several times: keep them in
-        # memory for the duration of this merge.
-        old = old.cache()
-        new_rows = new_state.join(ids, "pickup_id", "left_semi").cache()
-        changed = new_rows.alias("n").join(old.alias("o"), "pickup_id", "left").filter(
-            F.col("o.received_at").isNull() | (F.col("o.received_at") != F.col("n.received_at"))
-        ).select("pickup_id").cache()
-        moved_from = old.join(changed, "pickup_id", "left_semi")
-        moved_to = new_rows.join(changed, "pickup_id", "left_semi")
-
-        if s.keep_histogram:
-            hist_keys = ["window_start", "i", "j"] if s.hourly else ["i", "j"]
-
-            def cells(rows: DataFrame, sign: int) -> DataFrame:
-                pts = rows.filter(src.valid_position())
-                window = [F.expr(HOUR_OF_EVENT).alias("window_start")] if s.hourly else []
-                return pts.select(
-                    *window,
-                    cell_index("lat", s.radius).alias("i"), cell_index("lon", s.radius).alias("j"),
-                    F.lit(sign).cast("long").alias("size"),
-                )
-            deltas = cells(moved_to, 1).unionByName(cells(moved_from, -1))
-            new_hist = (
-                hist.unionByName(deltas).groupBy(*hist_keys)
-                .agg(F.sum("size").cast("long").alias("size"))
-                .filter(F.col("size") != 0)
-            )
-            self._write(self.histogram, new_hist, seq)
-
-        if s.keep_outliers:
-            points_now = _points_of(new_state)
-            # Checkpoints keep each step's plan shallow; without them every
-            # search would re-plan the whole chain of this batch's joins.
-            positions = _points_of(moved_from).unionByName(_points_of(moved_to))
-            # Only points within 2D of a changed position matter: the affected
-            # points lie within D of one, and their neighbours within D of them.
-            local = _near_region(points_now, positions, s.radius).checkpoint()
-            affected = points_near(positions, local, s.radius).checkpoint()
-            probes = local.join(affected, "id", "left_semi").checkpoint()
-            recount = neighbor_counts(local, s.radius, cap=s.min_neighbors, probes=probes)
-            touched = affected.unionByName(changed.select(F.col("pickup_id").alias("id")))
-            new_outs = outs.join(touched, "id", "left_anti").unionByName(
-                recount.filter(F.col("neighbors") < s.min_neighbors).select("id", "neighbors")
-            )
-            self._write(self.outliers, new_outs, seq)
-
-        self.batches.commit(name, seq)
-        for df in (old, new_rows, changed):
-            df.unpersist()
+        step = self._seq + 1
+        changes = self.state.append(self._newer_rows(batch), step)
+        # One row per position that a pickup took up or left.
+        moves = changes.select(
+            F.col("pickup_id").alias("id"),
+            F.inline(F.array(
+                F.struct("ts", F.col("lat").alias("x"), F.col("lon").alias("y"), F.lit(1).alias("size")),
+                F.struct(F.col("old_ts").alias("ts"), F.col("old_lat").alias("x"), F.col("old_lon").alias("y"),
+                         F.lit(-1).alias("size")),
+            )),
+        ).filter(src.valid_position("x", "y"))
+        if self.settings.keep_histogram:
+            self._merge_histogram(moves, step)
+        if self.settings.keep_outliers:
+            self._merge_outliers(changes, moves, step)
+        self.batches.commit(name, step)
         self._done.add(name)
-        self._seq = seq
+        self._seq = step
         return True
 
-    def _write(self, table: VersionedTable, df: DataFrame, seq: int) -> DataFrame:
-        """Write version ``seq``; it becomes visible when the batch commits."""
-        write_table(df, table.path(seq))
-        return self.spark.read.parquet(table.path(seq))
+    def _newer_rows(self, batch: DataFrame) -> DataFrame:
+        """The batch's rows that replace what is stored, with the time and position they replace."""
+        incoming = src.latest_pickups(batch).alias("n")
+        same = F.col("n.pickup_id").eqNullSafe(F.col("o.pickup_id"))
+        known = self.state.rows(self._seq).alias("o").join(incoming, same, "left_semi")
+        old = src.latest_pickups(known).withColumn("known", F.lit(True)).alias("o")
+        newer = F.col("n.received_at").isNotNull() & (
+            F.col("o.received_at").isNull() | (F.col("n.received_at") > F.col("o.received_at")))
+        return incoming.join(old, same, "left").filter(F.col("o.known").isNull() | newer).select(
+            "n.*", *[F.col(f"o.{c}").alias(f"old_{c}") for c in ("ts", "lat", "lon")])
+
+    def _merge_histogram(self, moves: DataFrame, step: int) -> None:
+        radius = self.settings.radius
+        window = [F.expr(HOUR_OF_EVENT).alias("window_start")] if self.settings.hourly else []
+        cells = moves.select(*window, cell_index("x", radius).alias("i"), cell_index("y", radius).alias("j"), "size")
+        self.histogram.append(_cells_with_points(cells, self.hist_keys), step)
+
+    def _merge_outliers(self, changes: DataFrame, moves: DataFrame, step: int) -> None:
+        s = self.settings
+        points = self.state.current(step).filter(src.valid_position()).select(
+            F.col("pickup_id").alias("id"), F.col("lat").alias("x"), F.col("lon").alias("y"))
+        # Stored, because the search reads it several times.
+        near = f"{self.root}/near/step-{step}"
+        write_table(_near_region(points, moves, s.radius), near)
+        local = self.spark.read.schema("id long, x double, y double, recount boolean").parquet(near)
+        counted = neighbor_counts(local, s.radius, cap=s.min_neighbors, probes=local.filter("recount"))
+        found = counted.select("id", F.when(F.col("neighbors") < s.min_neighbors, F.col("neighbors")).alias("neighbors"))
+        gone = changes.filter(~src.valid_position()).select(
+            F.col("pickup_id").alias("id"), F.lit(None).cast("long").alias("neighbors"))
+        stored = self.outliers.current(self._seq).select("id", F.col("neighbors").alias("before"))
+        changed = found.unionByName(gone).join(stored, "id", "left").filter(
+            ~F.col("neighbors").eqNullSafe(F.col("before")))
+        self.outliers.append(changed.select("id", "neighbors", F.lit(step).cast("long").alias("step")), step)
 
     def current_state(self) -> DataFrame:
-        return self._current()[0]
+        return self.state.current(self._seq)
 
     def current_histogram(self) -> DataFrame:
-        return self._current()[1]
+        return self.histogram.current(self._seq)
 
     def current_outliers(self) -> DataFrame:
-        return self._current()[2]
+        return self.outliers.current(self._seq).select("id", "neighbors")
 
 
 def merge_daily(spark: SparkSession, raw: DataFrame, root: str,

@@ -9,6 +9,8 @@ last committed version and never sees partial data.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,3 +98,48 @@ class VersionedTable:
         write_table(df, self.path(seq))
         self.log.commit(step, seq)
         return self.spark.read.parquet(self.path(seq))
+
+
+class ChangeLog:
+    """A table kept as the changes of every step, folded into one folder now and then.
+
+    ``fold`` turns all rows written so far into the table's current rows. A
+    step writes only its own changes; every ``fold_every``-th step also stores
+    the folded table, so a reader meets one folded folder and fewer than
+    ``fold_every`` folders of changes. Steps are numbered from 1. Which steps
+    count is the caller's to commit: reading as of a step never touches what
+    later, unfinished steps have written.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: str,
+                 fold: Callable[[DataFrame], DataFrame], fold_every: int = 16):
+        self.spark = spark
+        self.folder = f"{root.rstrip('/')}/{name}"
+        self.schema = schema
+        self.fold = fold
+        self.fold_every = fold_every
+
+    def rows(self, step: int) -> DataFrame:
+        """What ``fold`` needs to give the table as of ``step``."""
+        folded = step - step % self.fold_every
+        paths = [f"{self.folder}/folded-{folded}"] if folded else []
+        paths += [self.changes_path(i) for i in range(folded + 1, step + 1)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def changes_path(self, step: int) -> str:
+        return f"{self.folder}/changes-{step}"
+
+    def current(self, step: int) -> DataFrame:
+        return self.fold(self.rows(step))
+
+    def append(self, changes: DataFrame, step: int) -> DataFrame:
+        """Store the changes of ``step`` and return them as stored."""
+        write_table(changes, self.changes_path(step))
+        stored = self.spark.read.schema(changes.schema).parquet(self.changes_path(step))
+        if step % self.fold_every == 0:
+            columns = self.rows(0).columns
+            everything = self.rows(step - 1).unionByName(stored.select(*columns))
+            write_table(self.fold(everything), f"{self.folder}/folded-{step}")
+        return stored
