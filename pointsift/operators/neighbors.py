@@ -100,7 +100,7 @@ def _far_cell(v: Column, radius: float) -> Column:
     return (cell + (power - least) * F.lit(1 << 40)).cast("long")
 
 
-def _far_counts(targets: DataFrame, probes: DataFrame, keys: Sequence[str], radius: float) -> DataFrame:
+def _far_counts(targets: DataFrame, probes: DataFrame, keys: Sequence[str], radius: float, itself: int) -> DataFrame:
     """``keys..., _x, _y, _n`` for probe locations, counted among weighted target locations at any magnitude."""
     def reached(c: str) -> Column:
         v = F.col(c)
@@ -116,7 +116,7 @@ def _far_counts(targets: DataFrame, probes: DataFrame, keys: Sequence[str], radi
         asked.join(_partner_side(there), [*keys, "_fa", "_fb"])
         .filter(_squared_distance(F.col("_x"), F.col("_y"), F.col("_tx"), F.col("_ty")) < F.lit(float(radius) ** 2))
         .groupBy(*keys, "_x", "_y")
-        .agg((F.sum("_w") - 1).alias("_n"))
+        .agg((F.sum("_w") - itself).alias("_n"))
     )
 
 
@@ -165,7 +165,7 @@ def neighbor_counts(points: DataFrame, radius: float, cap: int | None = None,
                     keys: Sequence[str] = (), id_col: str = "id",
                     x: str = "x", y: str = "y",
                     probes: DataFrame | None = None,
-                    carry: Sequence[str] = ()) -> DataFrame:
+                    carry: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """``keys..., id, x, y, carry..., neighbors`` for every probe point.
 
     ``points`` are the points neighbours are counted among; ``probes`` (default:
@@ -173,6 +173,10 @@ def neighbor_counts(points: DataFrame, radius: float, cap: int | None = None,
     key, id and coordinate columns plus ``carry``, which is copied to the
     output. Points only meet points with the same ``keys`` values. With ``cap``
     the count is ``least(true count, cap)``.
+
+    Probes must be among ``points`` and do not count themselves. With
+    ``weight``, a column of ``points``, neighbours count by their weight and a
+    probe by its own: 0 makes it a place to count around and nothing else.
     """
     check_radius(radius)
     if cap is not None and cap < 0:
@@ -198,8 +202,9 @@ def neighbor_counts(points: DataFrame, radius: float, cap: int | None = None,
         return F.greatest(F.abs("_x"), F.abs("_y")) >= F.lit(limit * side)
 
     loc_keys = [*keys, "_a", "_b", "_x", "_y"]
-    pts = located(points)
-    everywhere = pts.groupBy(*loc_keys).agg(F.count(F.lit(1)).alias("_w"))
+    size = F.sum(weight) if weight else F.count(F.lit(1))
+    itself = 0 if weight else 1
+    everywhere = located(points, [weight] if weight else []).groupBy(*loc_keys).agg(size.alias("_w"))
     locations = everywhere.filter(~beyond(MAX_CELL))
     cells = locations.groupBy(*keys, "_a", "_b").agg(F.sum("_w").alias("_size"))
 
@@ -279,12 +284,12 @@ def neighbor_counts(points: DataFrame, radius: float, cap: int | None = None,
         pending.select(*loc_keys, "_full", F.lit(0).cast("long").alias("_ring"))
         .unionByName(ring_hits)
         .groupBy(*loc_keys)
-        .agg((F.sum("_full") + F.sum("_ring") - 1).alias("_n"))
+        .agg((F.sum("_full") + F.sum("_ring") - itself).alias("_n"))
     )
     if cap is not None:
         counted = counted.select(*loc_keys, F.least(F.col("_n"), F.lit(cap).cast("long")).alias("_n"))
         counted = counted.unionByName(settled)
-    far = _far_counts(everywhere.filter(beyond(MAX_CELL / 4)), far_probes, keys, radius)
+    far = _far_counts(everywhere.filter(beyond(MAX_CELL / 4)), far_probes, keys, radius, itself)
     if cap is not None:
         far = far.withColumn("_n", F.least("_n", F.lit(cap).cast("long")))
     counted = counted.unionByName(

@@ -84,6 +84,11 @@ def vocabulary_stats(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return counts.agg(*aggs)
 
 
+def corpus_report(docs: DataFrame) -> DataFrame:
+    """One row ``n_documents, n_distinct_words, avg_word_length``."""
+    return docs.agg(F.count(F.lit(1)).alias("n_documents")).crossJoin(vocabulary_stats(word_count(docs)))
+
+
 def words_per_document(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words, n_distinct`` computed row by row, without a shuffle."""
     parts = split_words("text")

@@ -60,10 +60,7 @@ def average_word_length(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def corpus_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row ``n_documents, n_distinct_words, avg_word_length``."""
-    docs = _docs(spark, base_dir)
-    n_docs = docs.agg(F.count(F.lit(1)).alias("n_documents"))
-    vocab = w.vocabulary_stats(w.word_count(docs))
-    return n_docs.crossJoin(vocab)
+    return w.corpus_report(_docs(spark, base_dir))
 
 
 def corpus_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ and the folder holding ``point_lines.parquet``.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pointsift.functions.cells import whole_cell
 from pointsift.operators import grid
 from pointsift.operators.neighbors import neighbor_counts
 from pointsift.plans import outliers
-from pointsift.session import checkpoint_root, table_path
+from pointsift.session import checkpoint_root, run_folder, saved, table_path
 from pointsift.sources import point_files as pf
 
 RADIUS = 0.02
@@ -82,12 +83,34 @@ def smallest_cells_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
 
 @dataclass
 class FileJobResult:
-    """Per-file summary plus the listings the job prints, and its run time."""
+    """Per-file summary plus the lists of top outliers and smallest cells that a job has."""
 
     summary: DataFrame
     top_outliers: DataFrame | None
     smallest_cells: DataFrame | None
-    elapsed_ms: float | None = None
+
+
+def _stored(spark: SparkSession, job: str, folder: str | None,
+            search: Callable[[SparkSession, str], FileJobResult], base_dir: str) -> DataFrame:
+    """Run ``search``, store its tables and return the summary as stored.
+
+    ``folder`` (default: a fresh one) gets the tables ``summary``,
+    ``top_outliers``, ``smallest_cells`` and ``elapsed``, which has
+    ``file_name`` and ``elapsed_ms``: the time from the start until the rows of
+    that file were stored. One job works on all files side by side, so they
+    finish together.
+    """
+    folder = (folder or run_folder(spark, job)).rstrip("/")
+    start = time.perf_counter()
+    found = search(spark, base_dir)
+    for name in ("summary", "top_outliers", "smallest_cells"):
+        table = getattr(found, name)
+        if table is not None:
+            table.write.parquet(f"{folder}/{name}")
+    elapsed_ms = (time.perf_counter() - start) * 1000.0
+    summary = spark.read.schema(found.summary.schema).parquet(f"{folder}/summary")
+    summary.select("file_name", F.lit(elapsed_ms).alias("elapsed_ms")).write.parquet(f"{folder}/elapsed")
+    return summary
 
 
 def _with_validation(checks: DataFrame, summary: DataFrame, columns: list[str]) -> DataFrame:
@@ -120,19 +143,17 @@ def outlier_report_files(spark: SparkSession, base_dir: str) -> FileJobResult:
     return FileJobResult(summary, report.top_outliers, report.smallest_cells)
 
 
-def outlier_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``file_name, valid, first_bad_line_no, n_points, n_outliers, n_sure, n_uncertain``."""
-    return outlier_report_files(spark, base_dir).summary
+def outlier_report_job(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """``file_name, valid, first_bad_line_no, n_points, n_outliers, n_sure, n_uncertain``.
 
+    The top outliers, the smallest cells and the elapsed time of every file
+    are stored beside the summary in ``folder``.
+    """
+    return _stored(spark, "outlier_report_job", folder, outlier_report_files, base_dir)
 
-def approx_outlier_files(spark: SparkSession, base_dir: str,
-                         timed: bool = False) -> FileJobResult:
-    """The approximation-only job once per file (legacy truncating rule).
 
-    With ``timed`` the summary is computed and the elapsed wall-clock time of
-    the whole multi-file job is reported.
-    """
-    start = time.perf_counter()
+def approx_outlier_files(spark: SparkSession, base_dir: str) -> FileJobResult:
+    """The approximation-only job once per file (legacy truncating rule)."""
     lines = _lines(spark, base_dir)
     checks = pf.file_validation(lines)
     points = pf.usable_file_points(lines, checks)
@@ -144,17 +165,16 @@ def approx_outlier_files(spark: SparkSession, base_dir: str,
         checks, n_cells.join(counts, "file_name"), ["n_cells", "n_sure", "n_uncertain"]
     )
     listed = grid.smallest_cells(cells, APPROX_TOP_K, keys=FILE)
-    elapsed = None
-    if timed:
-        summary = summary.cache()
-        summary.count()
-        elapsed = (time.perf_counter() - start) * 1000.0
-    return FileJobResult(summary, None, listed, elapsed)
+    return FileJobResult(summary, None, listed)
+
 
+def approx_outlier_job(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """``file_name, valid, first_bad_line_no, n_cells, n_sure, n_uncertain``.
 
-def approx_outlier_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``file_name, valid, first_bad_line_no, n_cells, n_sure, n_uncertain``."""
-    return approx_outlier_files(spark, base_dir).summary
+    The smallest cells and the elapsed time of every file are stored beside
+    the summary in ``folder``.
+    """
+    return _stored(spark, "approx_outlier_job", folder, approx_outlier_files, base_dir)
 
 
 def exact_outlier_files(spark: SparkSession, base_dir: str) -> FileJobResult:
@@ -162,7 +182,9 @@ def exact_outlier_files(spark: SparkSession, base_dir: str) -> FileJobResult:
     lines = _lines(spark, base_dir)
     checks = pf.file_validation(lines)
     points = pf.usable_file_points(lines, checks).withColumnRenamed("line_id", "id")
-    counts = neighbor_counts(points, RADIUS, cap=MIN_NEIGHBORS, keys=FILE, carry=("line_no",))
+    counts = saved(
+        neighbor_counts(points, RADIUS, cap=MIN_NEIGHBORS, keys=FILE, carry=("line_no",)), "exact_outlier_files"
+    )
     is_out = F.col("neighbors") < MIN_NEIGHBORS
     per_file = counts.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_points"),
@@ -176,9 +198,13 @@ def exact_outlier_files(spark: SparkSession, base_dir: str) -> FileJobResult:
     return FileJobResult(summary, top, None)
 
 
-def exact_outlier_file_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``file_name, valid, first_bad_line_no, n_points, n_outliers, min_neighbors_seen``."""
-    return exact_outlier_files(spark, base_dir).summary
+def exact_outlier_file_job(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """``file_name, valid, first_bad_line_no, n_points, n_outliers, min_neighbors_seen``.
+
+    The top outliers and the elapsed time of every file are stored beside the
+    summary in ``folder``.
+    """
+    return _stored(spark, "exact_outlier_file_job", folder, exact_outlier_files, base_dir)
 
 
 def point_file_top_cells_per_rule(spark: SparkSession, base_dir: str) -> DataFrame:

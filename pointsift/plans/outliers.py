@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pointsift.operators import grid
 from pointsift.operators.neighbors import neighbor_counts
+from pointsift.session import saved
 
 
 def exact_outliers(points: DataFrame, radius: float, min_neighbors: int,
@@ -94,7 +95,8 @@ def outlier_report(points: DataFrame, radius: float, min_neighbors: int, k: int,
         eligible_points = points if points.count() < exact_limit else points.limit(0)
 
     carry = (order_id,) if order_id != "id" else ()
-    outliers = exact_outliers(eligible_points, radius, min_neighbors, keys, carry)
+    # Stored, as the summary and the list of the top outliers both read them.
+    outliers = saved(exact_outliers(eligible_points, radius, min_neighbors, keys, carry), "outlier_report")
     if keys:
         counted = outliers.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_found"))
         searched = sizes.filter(
@@ -193,6 +195,23 @@ def min_neighbors_sweep(points: DataFrame, radius: float, thresholds: Sequence[i
     )
 
 
+def isolated_from_past(points: DataFrame, radius: float, min_neighbors: int, days: int) -> DataFrame:
+    """``id, day, neighbors`` of the points with few neighbours in the ``days`` days before their ``day``.
+
+    Points of the same day or of later days do not count. The first ``days``
+    days have no complete past and are not judged. Every point is copied to the
+    days whose past it belongs to, so one search keyed by day answers all days.
+    """
+    past = F.explode(F.sequence(F.lit(1), F.lit(days))).alias("later")
+    past = points.select("id", "x", "y", "day", past).select("id", "x", "y", F.date_add("day", F.col("later")).alias("day"), F.lit(1).alias("w"))
+    first = points.agg(F.min("day").alias("first"))
+    judged = points.crossJoin(first).where(F.col("day") >= F.date_add("first", days)).select("id", "x", "y", "day")
+    counts = neighbor_counts(
+        past.unionByName(judged.withColumn("w", F.lit(0))), radius, cap=min_neighbors, keys=("day",), probes=judged, weight="w"
+    )
+    return counts.where(F.col("neighbors") < min_neighbors).select("id", "day", "neighbors")
+
+
 def outlier_neighbor_histogram(points: DataFrame, radius: float, min_neighbors: int) -> DataFrame:
     """``neighbors, n_points`` over the exact outliers."""
     return (

@@ -199,3 +199,16 @@ def outlier_report_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
 def min_neighbors_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """``m, n_outliers, n_sure, n_uncertain`` for thresholds 1 to 20."""
     return outliers.min_neighbors_sweep(_points(spark, base_dir), RADIUS, range(1, 21))
+
+
+def pickups_at_new_places(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``id, day, neighbors`` of pickups where hardly any pickup was in the seven days before: new demand or wrong positions."""
+    points = _points(spark, base_dir, ("ts",)).select("id", "x", "y", F.to_date("ts").alias("day"))
+    return outliers.isolated_from_past(points, RADIUS, MIN_NEIGHBORS, 7)
+
+
+def vehicle_fix_neighbors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``id, neighbors``: the full neighbour count of every vehicle position, most of which may share one busy spot."""
+    fixes = spark.read.parquet(table_path(base_dir, "vehicle_fixes")).where(src.valid_position())
+    points = fixes.select(F.col("fix_id").alias("id"), F.col("lat").alias("x"), F.col("lon").alias("y"))
+    return neighbor_counts(points, RADIUS).select("id", "neighbors")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,3 +42,10 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder of ``<name>.parquet`` tables."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """The rows of ``df`` as a table in a fresh folder of ``job``, so that no later step computes them again."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

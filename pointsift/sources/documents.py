@@ -1,9 +1,8 @@
-"""Documents: one document per row of a table or per line of text files."""
+"""Documents: one document per row of a table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 DOC_COLUMNS = ("doc_id", "file_name", "line_no", "text")
 
@@ -15,22 +14,3 @@ def read_doc_table(spark: SparkSession, path: str) -> DataFrame:
     holding line breaks stays one document.
     """
     return spark.read.parquet(path).select(*DOC_COLUMNS)
-
-
-def read_text_files(spark: SparkSession, paths: str | list[str],
-                    num_partitions: int | None = None) -> DataFrame:
-    """Documents from text files, one per line: ``doc_id, file_name, text``.
-
-    Blank lines stay as empty documents. ``doc_id`` is assigned on the scan,
-    before any repartition, so it is stable within one read.
-    """
-    df = spark.read.text(paths).select(
-        F.monotonically_increasing_id().alias("doc_id"),
-        F.input_file_name().alias("file_name"),
-        F.col("value").alias("text"),
-    )
-    if num_partitions is not None:
-        if num_partitions < 1:
-            raise ValueError(f"num_partitions must be at least 1, got {num_partitions!r}")
-        df = df.repartition(num_partitions)
-    return df
