@@ -45,6 +45,10 @@ from pointsift.operators.grid import check_radius
 CAPPED_RATIO = 0.35
 UNCAPPED_RATIO = 0.15
 MARGIN = 1e-3
+# Without a cap, a cell of more points than this is split into 2^SPLIT_BITS by
+# 2^SPLIT_BITS parts before its points are paired.
+DENSE_CELL = 256
+SPLIT_BITS = 3
 MAX_CELL = float(2 ** 40)
 
 
@@ -134,6 +138,29 @@ def _cell_bounds(x: Column, y: Column, a: Column, b: Column, side: float) -> tup
     return nx * nx + ny * ny, fx * fx + fy * fy
 
 
+def _split_dense_cells(crossing: DataFrame, cells: DataFrame, locations: DataFrame,
+                       keys: Sequence[str], side: float) -> tuple[DataFrame, DataFrame]:
+    """Replace dense cells by their parts.
+
+    ``crossing`` has probe locations with the cells ``_ta, _tb`` that their
+    circle may cross. Returns those rows with the part ``_pa, _pb`` (null: the
+    cell is whole) and its ``_size``, and ``locations`` with the same columns.
+    A part's number holds its cell's number in the upper bits, as cells are
+    split by a power of two.
+    """
+    dense = cells.filter(F.col("_size") > DENSE_CELL).select(*keys, "_a", "_b", F.lit(True).alias("_dense"))
+    placed = locations.join(dense, [*keys, "_a", "_b"], "left")
+    part = side / (1 << SPLIT_BITS)
+    placed = placed.select(
+        *keys, F.col("_a").alias("_ta"), F.col("_b").alias("_tb"),
+        *[F.when(F.col("_dense"), _grid_cell(F.col(v), part)).alias(p) for v, p in (("_x", "_pa"), ("_y", "_pb"))],
+        F.col("_x").alias("_tx"), F.col("_y").alias("_ty"), "_w",
+    )
+    parts = placed.filter(F.col("_pa").isNotNull()).groupBy(*keys, "_ta", "_tb", "_pa", "_pb").agg(F.sum("_w").alias("_part_size"))
+    split = crossing.join(_lookup_side(parts), [*keys, "_ta", "_tb"], "left")
+    return split.withColumn("_size", F.coalesce("_part_size", "_size")).drop("_part_size"), placed
+
+
 def _lookup_side(df: DataFrame) -> DataFrame:
     """Mark a one-row-per-key table joined to a side fanned out by offsets.
 
@@ -243,14 +270,6 @@ def neighbor_counts(points: DataFrame, radius: float, cap: int | None = None,
         settled = None
         pending = with_full
 
-    targets = locations.select(
-        *keys,
-        F.col("_a").alias("_ta"),
-        F.col("_b").alias("_tb"),
-        F.col("_x").alias("_tx"),
-        F.col("_y").alias("_ty"),
-        "_w",
-    )
     # Ring cells are first judged against each location's exact position: a
     # cell entirely inside the radius adds its size, one entirely outside is
     # dropped, and only the cells the circle crosses go on to the pair test.
@@ -266,16 +285,32 @@ def neighbor_counts(points: DataFrame, radius: float, cap: int | None = None,
             [*keys, "_ta", "_tb"],
         )
     )
-    near2, far2 = _cell_bounds(F.col("_x"), F.col("_y"), F.col("_ta"), F.col("_tb"), side)
-    inside = far2 < F.lit((radius * (1 - MARGIN)) ** 2)
-    outside = near2 >= F.lit((radius * (1 + MARGIN)) ** 2)
-    whole_cells = ring_cells.filter(inside).select(
-        *loc_keys, F.lit(0).cast("long").alias("_full"), F.col("_size").alias("_ring")
-    )
+    def judged(a: str, b: str, width: float) -> tuple[Column, Column]:
+        near2, far2 = _cell_bounds(F.col("_x"), F.col("_y"), F.col(a), F.col(b), width)
+        return far2 < F.lit((radius * (1 - MARGIN)) ** 2), near2 >= F.lit((radius * (1 + MARGIN)) ** 2)
+
+    def sizes(df: DataFrame) -> DataFrame:
+        return df.select(*loc_keys, F.lit(0).cast("long").alias("_full"), F.col("_size").alias("_ring"))
+
+    inside, outside = judged("_ta", "_tb", side)
+    whole_cells = sizes(ring_cells.filter(inside))
+    crossing = ring_cells.filter(~inside & ~outside)
+    place = ["_ta", "_tb"]
+    if cap is None:
+        crossing, targets = _split_dense_cells(crossing, cells, locations, keys, side)
+        inside, outside = [F.col("_pa").isNotNull() & found for found in judged("_pa", "_pb", side / (1 << SPLIT_BITS))]
+        whole_cells = whole_cells.unionByName(sizes(crossing.filter(inside)))
+        crossing = crossing.filter(~inside & ~outside)
+        # A whole cell is its own only part.
+        crossing, targets = [df.withColumns({p: F.coalesce(p, F.lit(0)) for p in ("_pa", "_pb")}) for df in (crossing, targets)]
+        place += ["_pa", "_pb"]
+    else:
+        targets = locations.select(
+            *keys, F.col("_a").alias("_ta"), F.col("_b").alias("_tb"), F.col("_x").alias("_tx"), F.col("_y").alias("_ty"), "_w"
+        )
     ring_hits = (
-        ring_cells.filter(~inside & ~outside)
-        .select(*loc_keys, "_ta", "_tb")
-        .join(_partner_side(targets), [*keys, "_ta", "_tb"])
+        crossing.select(*loc_keys, *place)
+        .join(_partner_side(targets), [*keys, *place])
         .filter(_squared_distance(F.col("_x"), F.col("_y"), F.col("_tx"), F.col("_ty")) < sq_radius)
         .select(*loc_keys, F.lit(0).cast("long").alias("_full"), F.col("_w").alias("_ring"))
         .unionByName(whole_cells)

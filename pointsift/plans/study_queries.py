@@ -265,24 +265,21 @@ def fit_outlier_params(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 FEATURE_RADII = (0.005, 0.02, 0.1)
-FEATURE_CAP = 50
 
 
 def neighbourhood_features(points: DataFrame) -> DataFrame:
-    """``id, f_*``: capped neighbour counts at several radii and grid status."""
+    """``id, f_*``: points in the cells around each point at several radii, and its grid status."""
     feats = points.select("id")
-    for radius in FEATURE_RADII:
-        c = neighbor_counts(points, radius, cap=FEATURE_CAP).select(
-            "id", F.log1p("neighbors").alias(f"f_n{int(radius * 1000)}")
+    for i, radius in enumerate(FEATURE_RADII):
+        found = grid.classify_points(points, radius, MIN_NEIGHBORS).select(
+            "id",
+            (F.col("status") == grid.STATUS_SURE).cast("double").alias(f"f_sure_{i}"),
+            (F.col("status") == grid.STATUS_UNCERTAIN).cast("double").alias(f"f_uncertain_{i}"),
+            F.log1p("n3").alias(f"f_n3_{i}"),
+            F.log1p("n7").alias(f"f_n7_{i}"),
         )
-        feats = feats.join(c, "id")
-    status = grid.classify_points(points, RADIUS, MIN_NEIGHBORS).select(
-        "id",
-        (F.col("status") == grid.STATUS_SURE).cast("double").alias("f_sure"),
-        (F.col("status") == grid.STATUS_UNCERTAIN).cast("double").alias("f_uncertain"),
-        F.log1p("n7").alias("f_n7"),
-    )
-    return feats.join(status, "id")
+        feats = feats.join(found, "id")
+    return feats
 
 
 def anomaly_scores(points: DataFrame, labels: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 
+import numpy as np
 import pytest
 
 from pointsift.operators.neighbors import (
@@ -154,3 +155,13 @@ def test_no_nested_loop_join(spark):
     assert "NestedLoopJoin" not in plan
     assert "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_dense_cells_are_split(spark):
+    rng = random.Random(11)
+    points = [(i, rng.gauss(-3.0, 0.4), rng.gauss(2.0, 0.4)) for i in range(3000)]
+    points += [(5000 + i, -3.0, 2.0) for i in range(400)]
+    found = neighbor_counts(frame(spark, points), 2.0)
+    x, y = np.array([p[1] for p in points]), np.array([p[2] for p in points])
+    near = (x[:, None] - x) ** 2 + (y[:, None] - y) ** 2 < 4.0
+    assert {r.id: r.neighbors for r in found.collect()} == dict(zip([p[0] for p in points], (near.sum(axis=1) - 1).tolist()))
