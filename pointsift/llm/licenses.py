@@ -9,13 +9,14 @@ accepted detection is suppressed.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from pointsift.llm.batches import annotate
+from pointsift.llm.signatures import NAMES, TEXTS
 
 #: A-Z are lowered; ASCII characters other than letters and digits end a word.
 _WORDS = bytes(b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
@@ -23,7 +24,10 @@ _WORDS = bytes(b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else b + 32 if 6
 
 @dataclass(frozen=True)
 class Rule:
-    """``regex`` runs over the lowered words, joined by single spaces, with a space at either end."""
+    """``regex`` runs over the lowered words, joined by single spaces, with a space at either end.
+
+    Every match, with these spaces, must contain ``keyword``; texts without it are not searched.
+    """
 
     label: str
     keyword: str
@@ -31,50 +35,14 @@ class Rule:
     priority: int
 
 
-PHRASE_PRIORITY, TOP_PRIORITY = 5, 60
+PHRASE_PRIORITY, TEXT_PRIORITY, TOP_PRIORITY = 5, 55, 60
+
+#: What may stand between a name and its version.
+VERSION = r"(?: version| ver| v)? ?v?"
 
 #: Short phrases that name a license in running text.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-#: Licenses: label, the word that any mention holds, the name in running text, and the identifier's words.
-LICENSES = (
-    ("gpl-2.0", "gpl", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?2(?: 0)?", r"gpl 2 0(?: only| or later)?"),
-    ("gpl-3.0", "gpl", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?3(?: 0)?", r"gpl 3 0(?: only| or later)?"),
-    ("lgpl-2.1", "lgpl", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?2(?: 1)?", r"lgpl 2 1(?: only| or later)?"),
-    ("lgpl-3.0", "lgpl", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?3(?: 0)?", r"lgpl 3 0(?: only| or later)?"),
-    ("agpl-3.0", "agpl", r"(?:gnu )?(?:agpl|affero general public license)(?: version| v)? ?3(?: 0)?", r"agpl 3 0(?: only| or later)?"),
-    ("apache-2.0", "apache", r"apache(?: software)? license(?: version| v)? ?2(?: 0)?", r"apache 2 0"),
-    ("apache-1.1", "apache", r"apache(?: software)? license(?: version| v)? ?1 1", r"apache 1 1"),
-    ("mit", "mit", r"mit(?: expat)? license", r"mit"),
-    ("bsd-2-clause", "bsd", r"(?:2 clause bsd|bsd 2 clause|simplified bsd|freebsd) license", r"bsd 2 clause"),
-    ("bsd-3-clause", "bsd", r"(?:3 clause bsd|bsd 3 clause|new bsd|modified bsd) license", r"bsd 3 clause"),
-    ("bsd-4-clause", "bsd", r"(?:4 clause bsd|bsd 4 clause|original bsd) license", r"bsd 4 clause"),
-    ("isc", "isc", r"isc license", r"isc"),
-    ("mpl-1.1", "mozilla", r"mozilla public license(?: version| v)? ?1 1", r"mpl 1 1"),
-    ("mpl-2.0", "mozilla", r"mozilla public license(?: version| v)? ?2(?: 0)?", r"mpl 2 0"),
-    ("epl-1.0", "eclipse", r"eclipse public license(?: version| v)? ?1(?: 0)?", r"epl 1 0"),
-    ("epl-2.0", "eclipse", r"eclipse public license(?: version| v)? ?2(?: 0)?", r"epl 2 0"),
-    ("cddl-1.0", "cddl", r"common development and distribution license(?: version| v)? ?1(?: 0)?", r"cddl 1 0"),
-    ("cc-by-4.0", "creative", r"creative commons attribution 4 0(?: international)?", r"cc by 4 0"),
-    ("cc-by-3.0", "creative", r"creative commons attribution 3 0(?: unported)?", r"cc by 3 0"),
-    ("cc-by-sa-4.0", "creative", r"creative commons attribution share ?alike 4 0(?: international)?", r"cc by sa 4 0"),
-    ("cc-by-sa-3.0", "creative", r"creative commons attribution share ?alike 3 0(?: unported)?", r"cc by sa 3 0"),
-    ("cc-by-nc-4.0", "creative", r"creative commons attribution non ?commercial 4 0(?: international)?", r"cc by nc 4 0"),
-    ("cc-by-nd-4.0", "creative", r"creative commons attribution no ?derivatives 4 0(?: international)?", r"cc by nd 4 0"),
-    ("cc0-1.0", "cc0", r"cc0(?: 1 0)?(?: universal)?", r"cc0 1 0"),
-    ("unlicense", "unlicense", r"(?:the )?unlicense", r"unlicense"),
-    ("wtfpl", "wtfpl", r"wtfpl", r"wtfpl"),
-    ("zlib", "zlib", r"zlib(?: libpng)? license", r"zlib"),
-    ("bsl-1.0", "boost", r"boost software license(?: version| v)? ?1(?: 0)?", r"bsl 1 0"),
-    ("artistic-2.0", "artistic", r"artistic license(?: version| v)? ?2(?: 0)?", r"artistic 2 0"),
-    ("python-2.0", "psf", r"psf license(?: agreement)?", r"python 2 0"),
-    ("postgresql", "postgresql", r"postgresql license", r"postgresql"),
-    ("ofl-1.1", "ofl", r"sil open font license(?: version| v)? ?1 1", r"ofl 1 1"),
-    ("eupl-1.2", "eupl", r"european union public licen[cs]e(?: version| v)? ?1 2", r"eupl 1 2"),
-    ("odbl-1.0", "odbl", r"open database license(?: version| v)? ?1(?: 0)?", r"odbl 1 0"),
-    ("ms-pl", "microsoft", r"microsoft public license", r"ms pl"),
-)
-
 #: How a text refers to a license, from the weakest sign to the strongest; ``{}`` is the license's name.
 REFERENCES = (
     (10, r"{}"),
@@ -86,36 +54,45 @@ REFERENCES = (
 
 
 def signature_rules() -> tuple[Rule, ...]:
-    """The phrases, each license under each kind of reference, and machine-readable identifiers."""
-    rules = [Rule(label, phrase.split()[0], phrase, PHRASE_PRIORITY) for phrase, label in PHRASES.items()]
-    for label, keyword, name, identifier in LICENSES:
-        words = ("license",) if keyword in ("gpl", "lgpl", "agpl", "cddl", "ofl", "eupl", "odbl", "psf") else ()
-        for gate in (keyword, *words):
-            rules += [Rule(label, gate, form.format(f"(?:{name})"), priority) for priority, form in REFERENCES]
-        rules.append(Rule(label, "spdx", rf"spdx license identifier {identifier}", TOP_PRIORITY))
+    """The phrases, each name of a license under each kind of reference, sentences of license texts, and machine-readable identifiers."""
+    spelled = lambda regex: regex.replace("license", "licen[cs]e").replace("@", VERSION)
+    rules = [Rule(label, phrase, phrase, PHRASE_PRIORITY) for phrase, label in PHRASES.items()]
+    for label, names in NAMES.items():
+        for name in map(spelled, names):
+            rules += [Rule(label, "", form.format(name), priority) for priority, form in REFERENCES]
+    for label, sentences in TEXTS.items():
+        rules += [Rule(label, "", s, TEXT_PRIORITY) for s in map(spelled, sentences)]
+    for label in NAMES:
+        identifier = "spdx license identifier " + re.sub("[-.]", " ", label)
+        rules.append(Rule(label, identifier, identifier + "(?: only| or later)?", TOP_PRIORITY))
     return tuple(rules)
 
 
 class Scanner:
-    """Compiled rules, grouped by keyword."""
+    """Rules by keyword; each is compiled when a text first needs it."""
 
     def __init__(self, rules: Sequence[Rule]):
-        self.by_keyword: dict[bytes, list[tuple[Rule, re.Pattern]]] = {}
+        self.by_keyword: dict[bytes, list[Rule]] = {}
         for rule in rules:
-            compiled = re.compile(rf" (?:{rule.regex})(?= )".encode())
-            self.by_keyword.setdefault(rule.keyword.encode(), []).append((rule, compiled))
+            self.by_keyword.setdefault(rule.keyword.encode(), []).append(rule)
+        self.compiled: dict[str, re.Pattern] = {}
+
+    def candidates(self, line: bytes) -> Iterator[tuple[Rule, re.Pattern]]:
+        """The rules whose keyword occurs."""
+        for rule in (r for keyword, rules in self.by_keyword.items() if keyword in line for r in rules):
+            if rule.regex not in self.compiled:
+                self.compiled[rule.regex] = re.compile(rf" (?:{rule.regex})(?= )".encode())
+            yield rule, self.compiled[rule.regex]
 
     def scan(self, text: str | None) -> tuple[int, list[tuple[str, int, int, int, bool]]]:
         """The number of words, and the detections: label, first word, word after the last, priority, accepted."""
         words = (text or "").encode().translate(_WORDS).split()
         line = b" " + b" ".join(words) + b" "
         found = set()
-        for keyword, rules in self.by_keyword.items():
-            if keyword in line:
-                for rule, regex in rules:
-                    for m in regex.finditer(line):
-                        first = line.count(b" ", 0, m.start())
-                        found.add((rule.label, first, first + m.group().count(b" "), rule.priority))
+        for rule, regex in self.candidates(line):
+            for m in regex.finditer(line):
+                first = line.count(b" ", 0, m.start())
+                found.add((rule.label, first, first + m.group().count(b" "), rule.priority))
         accepted: list[tuple[int, int]] = []
         judged = []
         for label, first, past, priority in sorted(found, key=lambda d: (-d[3], d[1] - d[2], d[1], d[0])):
