@@ -40,6 +40,9 @@ PHRASE_PRIORITY, TEXT_PRIORITY, TOP_PRIORITY = 5, 55, 60
 #: What may stand between a name and its version.
 VERSION = r"(?: version| ver| v)? ?v?"
 
+#: Text that many keywords share.
+STEMS = ("licen", "gpl", "creative", "cc by", "bsd", "permission", "software")
+
 #: Short phrases that name a license in running text.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
@@ -53,15 +56,26 @@ REFERENCES = (
 )
 
 
+def required_text(regex: str) -> str:
+    """The longest text that every match of ``regex`` contains, with the spaces around it; what may vary or be missing is left out."""
+    fixed = re.sub(r"\\.|\[[^]]*\]", "\0", f" {regex} ")
+    while "(" in fixed:
+        fixed = re.sub(r"\([^()]*\)", "\0", fixed)
+    if "|" in fixed:
+        raise ValueError(f"alternatives must stand in a group: {regex}")
+    fixed = re.sub(r".(?:[?*]|\{[^}]*\})\??", "\0", fixed).replace("+", "\0")
+    return max(fixed.split("\0"), key=len)
+
+
 def signature_rules() -> tuple[Rule, ...]:
     """The phrases, each name of a license under each kind of reference, sentences of license texts, and machine-readable identifiers."""
     spelled = lambda regex: regex.replace("license", "licen[cs]e").replace("@", VERSION)
     rules = [Rule(label, phrase, phrase, PHRASE_PRIORITY) for phrase, label in PHRASES.items()]
     for label, names in NAMES.items():
         for name in map(spelled, names):
-            rules += [Rule(label, "", form.format(name), priority) for priority, form in REFERENCES]
+            rules += [Rule(label, required_text(name), form.format(name), priority) for priority, form in REFERENCES]
     for label, sentences in TEXTS.items():
-        rules += [Rule(label, "", s, TEXT_PRIORITY) for s in map(spelled, sentences)]
+        rules += [Rule(label, required_text(s), s, TEXT_PRIORITY) for s in map(spelled, sentences)]
     for label in NAMES:
         identifier = "spdx license identifier " + re.sub("[-.]", " ", label)
         rules.append(Rule(label, identifier, identifier + "(?: only| or later)?", TOP_PRIORITY))
@@ -69,20 +83,23 @@ def signature_rules() -> tuple[Rule, ...]:
 
 
 class Scanner:
-    """Rules by keyword; each is compiled when a text first needs it."""
+    """Rules by keyword, and keywords by a stem within them, so that most texts are passed after a few searches."""
 
     def __init__(self, rules: Sequence[Rule]):
-        self.by_keyword: dict[bytes, list[Rule]] = {}
+        self.by_stem: dict[bytes, dict[bytes, list[Rule]]] = {}
         for rule in rules:
-            self.by_keyword.setdefault(rule.keyword.encode(), []).append(rule)
+            stem = next((s for s in STEMS if s in rule.keyword), rule.keyword)
+            self.by_stem.setdefault(stem.encode(), {}).setdefault(rule.keyword.encode(), []).append(rule)
         self.compiled: dict[str, re.Pattern] = {}
 
     def candidates(self, line: bytes) -> Iterator[tuple[Rule, re.Pattern]]:
-        """The rules whose keyword occurs."""
-        for rule in (r for keyword, rules in self.by_keyword.items() if keyword in line for r in rules):
-            if rule.regex not in self.compiled:
-                self.compiled[rule.regex] = re.compile(rf" (?:{rule.regex})(?= )".encode())
-            yield rule, self.compiled[rule.regex]
+        """The rules whose keyword occurs; each is compiled when a text first needs it."""
+        for stem, by_keyword in self.by_stem.items():
+            if stem in line:
+                for rule in (r for keyword, rules in by_keyword.items() if keyword in line for r in rules):
+                    if rule.regex not in self.compiled:
+                        self.compiled[rule.regex] = re.compile(rf" (?:{rule.regex})(?= )".encode())
+                    yield rule, self.compiled[rule.regex]
 
     def scan(self, text: str | None) -> tuple[int, list[tuple[str, int, int, int, bool]]]:
         """The number of words, and the detections: label, first word, word after the last, priority, accepted."""

@@ -136,10 +136,13 @@ def test_each_mention_gives_its_license(scanner):
     assert not wrong
 
 
-def test_each_signature_has_a_mention():
+def test_each_signature_has_a_mention_and_each_match_its_keyword():
     lines = {label: [f" {' '.join(re.findall('[a-z0-9]+', m.lower()))} " for m in mentions] for label, mentions in MENTIONS.items()}
+    everything = [line.replace(" ", f" {lead} ", 1) for group in lines.values() for line in group for lead in ("licensed under the", "subject to the terms of the")]
+    everything += [line.replace("license", "licence") for line in everything]
     for rule in licenses.signature_rules():
         regex = re.compile(f" (?:{rule.regex})(?= )")
+        assert all(rule.keyword in m.group() + " " for line in everything for m in regex.finditer(line)), rule
         if rule.priority in (10, licenses.TEXT_PRIORITY):
             assert any(regex.search(line) for line in lines[rule.label]), rule
     assert set(MENTIONS) == {*NAMES, *TEXTS}
@@ -147,3 +150,17 @@ def test_each_signature_has_a_mention():
 
 def test_short_name_with_conditions_is_the_specific_license(scanner):
     assert [d[:3] for d in scanner.scan("Licensed under CC BY-NC 4.0.")[1] if d[4]] == [("cc-by-nc-4.0", 0, 7)]
+
+
+def test_official_spelling_alone_is_enough(scanner):
+    assert [d[0] for d in scanner.scan("European Union Public Licence v. 1.2")[1] if d[4]] == ["eupl-1.2"]
+
+
+@pytest.mark.parametrize("regex, text", [("mit licen[cs]e", " mit licen"), ("(?:gnu )?gpl ?v?2", "gpl"), (r"ab?c(?: \S+){2,3}? end", " end ")])
+def test_keyword_leaves_out_what_may_vary(regex, text):
+    assert licenses.required_text(regex) == text
+
+
+def test_alternatives_outside_groups_have_no_keyword():
+    with pytest.raises(ValueError):
+        licenses.required_text("gpl|mit")
