@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 
 from pointsift.llm import language, packing, quality, queries, secrets, simhash
 from pointsift.llm.batches import unused_name
+from pointsift.llm.components import saved
 from pointsift.session import run_folder
 
 #: A document goes if its chance of being good is below this.
 LEAST_QUALITY = 0.3
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number of their own for each row, as ids may repeat or be missing, and that column's name."""
+    name = unused_name(docs.columns, "row_number")
+    return saved(docs.withColumn(name, F.monotonically_increasing_id())), name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is recognised; null texts and texts without letters go."""
     names = tuple(unused_name(docs.columns, n) for n in ("language_found", "language_chance", "language_rejected"))
@@ -42,7 +49,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with credentials that look live masked in their texts."""
-    return secrets.mask_live_secrets(docs, secrets.find_secrets(docs))
+    rows, number = numbered(docs)
+    return secrets.mask_live_secrets(rows, secrets.find_secrets(rows, key=number), key=number).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -62,15 +62,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """The secrets in every document, and which of them look live."""
+    """The secrets in every document, and which of them look live; ``base_sha256`` and the ``n_`` columns cover named secrets, access keys and hex digits."""
     found = secrets.find_secrets(table(spark, folder, "documents"))
     count = lambda keep: F.size(F.filter("secrets", keep)).cast("long")
     of_kind = lambda kind: count(lambda s: s["kind"] == kind)
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    base = F.filter("secrets", lambda s: s["kind"].isin([p.kind for p in secrets.PATTERNS]))
     return found.select(
         "doc_id",
         *[of_kind(p.kind).alias(f"n_{p.kind}") for p in secrets.PATTERNS],
-        F.sha2(joined(F.col("secrets")), 256).alias("base_sha256"),
+        F.sha2(joined(base), 256).alias("base_sha256"),
         joined(F.col("secrets")).alias("spans"),
         count(lambda s: s["live"]).alias("n_live"),
         joined(F.filter("secrets", lambda s: s["live"])).alias("live_spans"),

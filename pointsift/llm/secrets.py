@@ -41,6 +41,20 @@ PATTERNS = (
     Pattern("hex", r"[0-9a-f]{24,}"),
 )
 
+#: Secrets that their form gives away, without a name before them: private keys (also cut off before their end),
+#: GitHub tokens, signed or encrypted web tokens, and passwords in connection URLs.
+FORMS = (
+    Pattern(
+        "private_key",
+        r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:[^-]*+(?:-[^-]++){0,9}+-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----|(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{30,}+)++(?:(?:\s|\\[nr])++[A-Za-z0-9+/]++={1,2})?)",
+        gate="PRIVATE KEY",
+    ),
+    Pattern("github", r"gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{22,}"),
+    Pattern("jwt", r"eyJ[A-Za-z0-9_-]{8,}+(?:\.[A-Za-z0-9_-]*+){2,4}", gate="eyJ"),
+    Pattern("url", r"""[A-Za-z][A-Za-z0-9+.-]{1,20}://[^\s/:@?"'<>]*+:([^\s/?"'<>]+)@""", 1, gate="://"),
+)
+
 
 def _matches(text: Column, pattern: Pattern) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern.regex), F.lit(0))
@@ -80,7 +94,7 @@ def find_secrets(
     key: str = "doc_id",
     owner: str = "source",
     repository: str = "doc_id",
-    patterns: tuple[Pattern, ...] = PATTERNS,
+    patterns: tuple[Pattern, ...] = PATTERNS + FORMS,
     example_owners: int = 3,
 ) -> DataFrame:
     """``key`` and ``secrets`` of every row, in order of start and pattern.
