@@ -42,9 +42,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id; documents without an id stay."""
-    copies = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies, one with the smallest id; rows that only share an id are no copies."""
+    rows, number = numbered(docs)
+    groups = simhash.near_duplicates(rows, key=number).select(number, "component_id")
+    ids = rows.select(number, F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", number).alias("place"))
+    first = groups.join(ids, number).groupBy("component_id").agg(F.min("place")[number].alias(number))
+    copies = groups.select(number).join(first.select(number), number, "left_anti")
+    return rows.join(copies, number, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -25,3 +25,11 @@ def test_stages_keep_columns_and_take_effect(spark, scratch_dir):
     texts = {r.doc_id: r.text for r in kept.collect()}
     assert set(texts) == {*range(60), 123} and texts[123].endswith(" [secret]")
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch_dir).select("doc_id").distinct().collect()} == set(texts)
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark, scratch_dir):
+    prose = lambda seed: " ".join(random.Random(seed).choices("the fox and an owl met by our old mill when rain fell".split(), k=60))
+    rows = [(7, prose(1)), (7, prose(1)), (7, prose(2)), (3, prose(2)), (7, prose(3)), (None, prose(4)), (None, prose(4)), (None, prose(1))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, scratch_dir).collect()]
+    assert sorted(kept, key=str) == sorted([(7, prose(1)), (3, prose(2)), (7, prose(3)), (None, prose(4))], key=str)
