@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointsift.llm import bpe, language, licenses, nearest, packing, quality, rules, secrets, sharding, simhash
+from pointsift.llm import bpe, digests, language, licenses, nearest, packing, prefix_trie, quality, rules, secrets, sharding, simhash
 from pointsift.session import table_path
 
 
@@ -120,3 +120,19 @@ def filter_documents(spark: SparkSession, folder: str) -> DataFrame:
     judged = rules.apply_rules(docs, rules.cascade_order(docs), measures=measures, carry=["doc_id"])
     base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return judged.select("doc_id", *measures, base.alias("base_failed"), "kept", "rejected_by")
+
+
+def trie_of_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """One row per distinct opening of the conversations, with what its subtree shares and a digest of those that end there."""
+    trie = prefix_trie.prefix_trie(turns, conversations)
+    ended = digests.joined_ids_sha256(trie.ends, ["node", "depth"], "conversation", "ends_sha256").withColumnRenamed("node", "conversation")
+    return trie.nodes.join(ended, ["conversation", "depth"], "left").select(
+        F.col("conversation").alias("conv_id"),
+        "depth",
+        F.col("parent").alias("parent_conv_id"),
+        F.col("members").alias("n_convs"),
+        F.col("children").alias("n_children"),
+        F.col("leaves").alias("n_leaves"),
+        F.col("shared_bytes").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
