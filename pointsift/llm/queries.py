@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointsift.llm import bpe, digests, language, licenses, nearest, packing, prefix_trie, quality, rules, secrets, sharding, simhash
+from pointsift.llm import bpe, digests, language, licenses, nearest, packing, pattern_packing, prefix_trie, quality, rules, secrets, sharding, simhash
 from pointsift.session import table_path
 
 
@@ -30,6 +30,11 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(table(spark, folder, "documents"), vocabulary_file(), with_ids=False)
 
 
+def pack_whole_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into as few sequences of at most 1,024 tokens as possible, cut only where they are longer; one row per piece."""
+    return pattern_packing.pack_patterns(table(spark, folder, "documents"), vocabulary_file(), with_ids=False)
+
+
 def quality_model(spark: SparkSession, folder: str) -> quality.Trees:
     """Trees trained on the labelled documents outside the held-out fold."""
     return quality.train(table(spark, folder, "documents"), table(spark, folder, "labels"), _fold("doc_id", 5) != 0)
