@@ -4,10 +4,25 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pointsift.llm import bpe, digests, language, licenses, nearest, packing, pattern_packing, prefix_trie, quality, rules, secrets, sharding, simhash
+from pointsift.llm import (
+    bpe,
+    collocations,
+    digests,
+    language,
+    licenses,
+    nearest,
+    packing,
+    pattern_packing,
+    prefix_trie,
+    quality,
+    rules,
+    secrets,
+    sharding,
+    simhash,
+)
 from pointsift.session import table_path
 
 
@@ -127,6 +142,15 @@ def filter_documents(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *measures, base.alias("base_failed"), "kept", "rejected_by")
 
 
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together furthest beyond chance."""
+    found = collocations.collocations(table(spark, folder, "documents"))
+    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("n_phrase"), "phrase")
+    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= 2000)
+    names = {"n_phrase": "a", "n_left": "l", "n_right": "r", "n_words": "n"}
+    return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", *[F.col(c).alias(a) for c, a in names.items()], "score")
+
+
 def trie_of_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """One row per distinct opening of the conversations, with what its subtree shares and a digest of those that end there."""
     trie = prefix_trie.prefix_trie(turns, conversations)
