@@ -35,9 +35,11 @@ CELL_BITS = 10
 CELL = (1 << CELL_BITS) - 1
 CHECKSUM, UNRANKED = 1 << 61, 1 << 62
 #: A task counts pairs in batches of this size. A tile becomes dense with this many pairs in a batch, up to so many tiles.
-BATCH, DENSE, MOST_TILES = 1 << 22, 1 << 17, 16
-#: Entries of a worker's word tables, and the size of the table of frequent checksums.
-MOST_WORDS, TABLE_BITS = 500_000, 22
+BATCH, DENSE, MOST_TILES = 1 << 20, 1 << 16, 16
+#: Counts travel in stripes of 2^STRIPE_BITS neighbouring codes.
+STRIPE_BITS = 12
+#: Entries of a worker's word tables, the size of the table of frequent checksums, and the least number of ids in a stored row.
+MOST_WORDS, TABLE_BITS, ROW_IDS = 250_000, 22, 1 << 16
 
 
 def words_and_stops(text: str) -> list[bytes]:
@@ -111,33 +113,36 @@ class PairCounter:
 
     def __init__(self):
         self.tiles: dict[int, np.ndarray] = {}
-        self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        self.near: list[np.ndarray] = []
+        self.far: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self.size = 0
 
     def add(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Count all neighbours in ``ids``, where 0 separates."""
         for at in range(0, max(len(ids) - 1, 0), BATCH):
-            left, right = ids[at : at + BATCH], ids[at + 1 : at + BATCH + 1]
-            left = left[: len(right)]
-            both = (left > 0) & (right > 0)
-            self.waiting.append((left[both], right[both]))
-            self.size += len(self.waiting[-1][0])
+            right = ids[at + 1 : at + BATCH + 1]
+            left = ids[at : at + len(right)]
+            both = np.flatnonzero((left > 0) & (right > 0))
+            left, right = left[both], right[both]
+            codes = pair_codes(left, right)
+            far = codes >= CHECKSUM
+            if far.any():
+                self.far.append((codes[far], left[far], right[far]))
+                codes = codes[~far]
+            self.near.append(codes)
+            self.size += len(both)
             if self.size >= BATCH:
                 yield from self.counted()
 
     def counted(self) -> Iterator[tuple[np.ndarray, ...]]:
-        if not self.size:
-            return
-        left, right = (np.concatenate(x) for x in zip(*self.waiting))
-        self.waiting, self.size = [], 0
-        codes = pair_codes(left, right)
-        far = codes >= CHECKSUM
-        if far.any():
-            found, first, counts = np.unique(codes[far], return_index=True, return_counts=True)
-            yield found, left[far][first], right[far][first], counts
-            codes = codes[~far]
-        tiles = codes >> 2 * CELL_BITS
-        sizes = np.bincount(tiles)
+        if self.far:
+            codes, left, right = (np.concatenate(x) for x in zip(*self.far))
+            found, first, counts = np.unique(codes, return_index=True, return_counts=True)
+            yield found, left[first], right[first], counts
+        codes = np.concatenate([np.zeros(0, dtype=np.int64), *self.near])
+        self.near, self.far, self.size = [], [], 0
+        tiles = (codes >> 2 * CELL_BITS).astype(np.int32)
+        sizes = np.bincount(tiles, minlength=1)
         for tile in np.argsort(-sizes)[:MOST_TILES].tolist():
             if sizes[tile] >= DENSE and len(self.tiles) < MOST_TILES:
                 self.tiles.setdefault(tile, np.zeros(1 << 2 * CELL_BITS, dtype=np.uint32))
@@ -190,37 +195,92 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 
 class _WordIds(dict):
-    """Ids of one language's words, remembered up to a bound."""
+    """Ids of one language's words, found when a text first has them; as ``Ranking.ids``, for one code at a time."""
 
-    def __init__(self, lang: str, ranking: Ranking):
-        super().__init__()
-        self.seed, self.ranking = xxhash.xxh64_intdigest(lang.encode(), 42), ranking
+    def __init__(self, lang: str, ranks: dict[int, int], others: list[int]):
+        super().__init__({b".": 0})
+        self.seed, self.ranks, self.others = xxhash.xxh64_intdigest(lang.encode(), 42), ranks, others
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= MOST_WORDS:
-            self.clear()
-        code = 0 if word == b"." else xxhash.xxh64_intdigest(word, self.seed) & (CHECKSUM - 1) | CHECKSUM
-        self[word] = found = int(self.ranking.ids(np.array([code]))[0]) if code else 0
+        code = xxhash.xxh64_intdigest(word, self.seed) & (CHECKSUM - 1) | CHECKSUM
+        found = self.ranks.get(code, 0)
+        if not found and self.others and self.others[(code & ((1 << TABLE_BITS) - 1)) >> 6] >> (code & 63) & 1:
+            found = code | UNRANKED
+        self[word] = found
         return found
 
 
 def _encoded(texts: DataFrame, ranking: Ranking) -> DataFrame:
-    """``ids``: the texts as word ids, many texts to a row, with 0 for stops and for words that are not frequent."""
+    """``ids``: the texts as word ids, several texts to a row, with 0 for stops and for words that are not frequent.
+
+    Ids are stored as 32-bit integers where they fit, else (``wide``) as 64-bit ones.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks, others = dict(zip(ranking.codes.tolist(), ranking.ranks.tolist())), ranking.others.tolist()
         tables: dict[str, _WordIds] = {}
+        parts: list[np.ndarray] = []
+
+        def row() -> pa.RecordBatch:
+            ids = np.concatenate(parts)
+            parts.clear()
+            wide = bool(ids.max() >= UNRANKED)
+            return pa.RecordBatch.from_arrays([pa.array([(ids if wide else ids.astype(np.int32)).tobytes()], pa.binary()), pa.array([wide])], names=["ids", "wide"])
+
+        waiting = 0
         for batch in batches:
-            parts = []
             for lang, text in zip(*[c.to_pylist() for c in batch.columns]):
+                if sum(map(len, tables.values())) > MOST_WORDS:
+                    tables.clear()
                 if lang not in tables:
-                    tables[lang] = _WordIds(lang, ranking)
-                words = words_and_stops(text)
-                parts.append(np.fromiter(map(tables[lang].__getitem__, words), np.int64, len(words)))
-                parts.append(np.zeros(1, dtype=np.int64))
-            if parts:
-                yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(parts).tobytes()], pa.binary())], names=["ids"])
-
-    return texts.mapInArrow(run, "ids binary")
+                    tables[lang] = _WordIds(lang, ranks, others)
+                words, known = words_and_stops(text), tables[lang]
+                parts += [np.array([known[w] for w in words], dtype=np.int64), np.zeros(1, dtype=np.int64)]
+                waiting += len(words) + 1
+                if waiting >= ROW_IDS:
+                    waiting = 0
+                    yield row()
+        if parts:
+            yield row()
+
+    return texts.mapInArrow(run, "ids binary, wide boolean")
+
+
+def _striped(codes: np.ndarray, left: np.ndarray, right: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Sorted codes with their counts, one row per stripe; the ids of either side go along where the codes are checksums."""
+    stripes = codes >> STRIPE_BITS
+    starts = np.flatnonzero(np.diff(stripes, prepend=-1))
+    ends = pa.array(np.append(starts, len(codes)).astype(np.int32))
+    inside = pa.ListArray.from_arrays
+    if codes[0] < CHECKSUM:
+        left = right = np.zeros(0, dtype=np.int64)
+    sides = ends if len(left) else pa.array(np.zeros(len(ends), dtype=np.int32))
+    columns = [pa.array(stripes[starts]), inside(ends, pa.array((codes & ((1 << STRIPE_BITS) - 1)).astype(np.int32))), inside(ends, pa.array(counts.astype(np.int64)))]
+    return pa.RecordBatch.from_arrays([*columns, inside(sides, pa.array(left)), inside(sides, pa.array(right))], names=["stripe", "cells", "n", "left", "right"])
+
+
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Code, ids of either side and total count of every pair, from stripes in order; one stripe at most is kept between batches."""
+    kept = [np.zeros(0, dtype=np.int64)] * 4
+    for batch in batches:
+        stripes, cells, counts, *sides = batch.columns
+        if not len(stripes):
+            continue
+        sizes = cells.value_lengths().to_numpy()
+        codes = np.repeat(stripes.to_numpy(), sizes) << STRIPE_BITS | cells.flatten().to_numpy()
+        far = codes >= CHECKSUM
+        ids = [*_unpaired(codes)]
+        for own, given in zip(ids, sides):
+            own[far] = given.flatten().to_numpy()
+        codes, left, right, counts = (np.concatenate(x) for x in zip(kept, (codes, *ids, counts.flatten().to_numpy())))
+        order = np.argsort(codes, kind="stable")
+        starts = np.flatnonzero(np.diff(codes[order], prepend=-1))
+        first = order[starts]
+        found = [codes[first], left[first], right[first], np.add.reduceat(counts[order], starts)]
+        open_from = np.searchsorted(found[0], int(stripes[-1].as_py()) << STRIPE_BITS)
+        yield tuple(x[:open_from] for x in found)
+        kept = [x[open_from:] for x in found]
+    yield tuple(kept)
 
 
 def _frequent_pairs(encoded: DataFrame, rankings: Sequence[Ranking], least: int) -> DataFrame:
@@ -231,30 +291,28 @@ def _frequent_pairs(encoded: DataFrame, rankings: Sequence[Ranking], least: int)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PairCounter()
-        names = ["code", "left", "right", "n"]
-        rows = lambda found: [pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in f], names=names) for f in found if len(f[0])]
         for batch in batches:
-            for blob in batch.column(0).to_pylist():
-                ids = np.frombuffer(blob, dtype=np.int64)
+            for blob, wide in zip(*[c.to_pylist() for c in batch.columns]):
+                ids = np.frombuffer(blob, dtype=np.int64 if wide else np.int32).astype(np.int64)
                 for ranking in rankings[1:]:
                     left, right = ids[:-1], ids[1:]
                     both = np.flatnonzero((left > 0) & (right > 0))
                     ids = np.zeros(len(left), dtype=np.int64)
                     ids[both] = ranking.ids(pair_codes(left[both], right[both]))
-                yield from rows(counter.add(ids))
-        yield from rows(counter.finish())
+                yield from (_striped(*found) for found in counter.add(ids) if len(found[0]))
+        yield from (_striped(*found) for found in counter.finish() if len(found[0]))
 
-    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = [pa.array(rankings[-1].codes_of(batch.column(i).to_numpy())) for i in (1, 2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *sides, batch.column(3)], names=batch.schema.names)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes, left, right, counts in _summed(batches):
+            often = counts >= least
+            columns = [codes[often], *[rankings[-1].codes_of(ids[often]) for ids in (left, right)], counts[often]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["code", "left", "right", "n"])
 
-    schema = "code long, left long, right long, n long"
-    pairs = encoded.mapInArrow(count, schema).groupBy("code").agg(F.max("left").alias("left"), F.max("right").alias("right"), F.sum("n").alias("n"))
-    return pairs.where(F.col("n") >= least).mapInArrow(named, schema)
+    stripes = encoded.mapInArrow(count, "stripe long, cells array<int>, n array<long>, left array<long>, right array<long>")
+    return stripes.repartition("stripe").sortWithinPartitions("stripe").mapInArrow(add_up, "code long, left long, right long, n long")
 
 
-def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 100, longest: int = 5, ranked: int = 1 << 16) -> DataFrame:
+def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 100, longest: int = 5, ranked: int = 1 << 18) -> DataFrame:
     """Phrases of 2 to ``longest`` words that occur at least ``least`` times in a language, with how far that exceeds chance.
 
     Returns ``lang``, ``phrase`` (words joined by spaces), ``n_phrase``,
