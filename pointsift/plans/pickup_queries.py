@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsift.operators import grid
+from pointsift.operators.isolation import kth_neighbor_distances
 from pointsift.operators.neighbors import neighbor_counts
+from pointsift.operators.zones import dense_zones
 from pointsift.plans import outliers
 from pointsift.session import table_path
 from pointsift.sources import pickups as src
@@ -207,6 +209,16 @@ def pickups_at_new_places(spark: SparkSession, base_dir: str) -> DataFrame:
     return outliers.isolated_from_past(points, RADIUS, MIN_NEIGHBORS, 7)
 
 
+def pickup_zones(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``id, core, zone``: where demand gathers, and which pickups belong nowhere."""
+    return dense_zones(_points(spark, base_dir), RADIUS, MIN_NEIGHBORS)
+
+
+def tenth_neighbor_distances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``id, kth_distance``: how isolated every pickup is, without choosing a radius first."""
+    return kth_neighbor_distances(_points(spark, base_dir), MIN_NEIGHBORS)
+
+
 def vehicle_fix_neighbors(spark: SparkSession, base_dir: str) -> DataFrame:
     """``id, neighbors``: the full neighbour count of every vehicle position, most of which may share one busy spot."""
     fixes = spark.read.parquet(table_path(base_dir, "vehicle_fixes")).where(src.valid_position())
