@@ -22,11 +22,16 @@ from pointsift.llm.batches import annotate, quoted
 BUCKETS = 4096
 #: Punctuation, digits and control characters become spaces, and A-Z are lowered.
 _LETTERS = bytes(b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
-_LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and signs such as fractions and Roman numerals that are none.
+_SIGN = re.compile(r"[^\W\d_]")
 #: What a text without letters, or null, is labelled.
 UNKNOWN = "und"
 
 
+def has_letter(text: str) -> bool:
+    return any(m[0].isalpha() for m in _SIGN.finditer(text))
+
+
 def subword_counts(text: str) -> np.ndarray:
     """How often each hashed subword occurs in the whole text."""
     data = np.frombuffer(b" " + b" ".join(text.encode().translate(_LETTERS).split()) + b" ", dtype=np.uint8).astype(np.uint32)
@@ -51,7 +56,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and its calibrated probability; ``und`` and 0 for null and for texts without letters."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not has_letter(text):
             return UNKNOWN, 0.0
         counts = subword_counts(text)
         chances = _softmax((counts @ self.scores / max(counts.sum(), 1) + self.bias)[None] / self.temperature)[0]

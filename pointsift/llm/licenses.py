@@ -9,9 +9,11 @@ accepted detection is suppressed.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -82,6 +84,23 @@ def signature_rules() -> tuple[Rule, ...]:
     return tuple(rules)
 
 
+class _Accepted:
+    """Accepted intervals that no other one contains, so starts and ends both grow and one search finds a container."""
+
+    def __init__(self):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def add(self, first: int, past: int) -> bool:
+        """Accept the interval unless it lies within an accepted one."""
+        at = bisect_right(self.starts, first)
+        if at and self.ends[at - 1] >= past:
+            return False
+        low, high = bisect_left(self.starts, first), bisect_right(self.ends, past)
+        self.starts[low:high], self.ends[low:high] = [first], [past]
+        return True
+
+
 class Scanner:
     """Rules by keyword, and keywords by a stem within them, so that most texts are passed after a few searches."""
 
@@ -105,18 +124,17 @@ class Scanner:
         """The number of words, and the detections: label, first word, word after the last, priority, accepted."""
         words = (text or "").encode().translate(_WORDS).split()
         line = b" " + b" ".join(words) + b" "
+        spaces = None
         found = set()
         for rule, regex in self.candidates(line):
             for m in regex.finditer(line):
-                first = line.count(b" ", 0, m.start())
+                if spaces is None:
+                    spaces = np.flatnonzero(np.frombuffer(line, dtype=np.uint8) == 32)
+                first = int(np.searchsorted(spaces, m.start()))
                 found.add((rule.label, first, first + m.group().count(b" "), rule.priority))
-        accepted: list[tuple[int, int]] = []
-        judged = []
-        for label, first, past, priority in sorted(found, key=lambda d: (-d[3], d[1] - d[2], d[1], d[0])):
-            free = not any(a <= first and past <= b for a, b in accepted)
-            if free:
-                accepted.append((first, past))
-            judged.append((label, first, past, priority, free))
+        accepted = _Accepted()
+        order = sorted(found, key=lambda d: (-d[3], d[1] - d[2], d[1], d[0]))
+        judged = [(label, first, past, priority, accepted.add(first, past)) for label, first, past, priority in order]
         return len(words), sorted(judged, key=lambda d: (d[1], d[2], d[0], d[3]))
 
 

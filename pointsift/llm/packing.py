@@ -32,6 +32,10 @@ class Limits:
     segments: int = 64
     loss_tokens: int = 1024
 
+    def __post_init__(self):
+        if min(self.tokens, self.segments, self.loss_tokens) < 1:
+            raise ValueError(f"every limit must be 1 or more, got {self}")
+
 
 class _Waiting:
     """The pieces that wait for a place, with their demands as rows of an array."""
@@ -103,8 +107,8 @@ def pack(
     caller pads a sequence to ``limits.tokens`` unless its length is a power
     of two; each task's last tokens go into sequences of such lengths.
 
-    Every task packs its own rows and holds at most ``waiting`` pieces, so no
-    row moves. Sequence numbers hold the number of the partition; a task that
+    Every task packs its own rows and holds at most ``waiting`` pieces, or as many as
+    fill a sequence, so no row moves. Sequence numbers hold the number of the partition; a task that
     runs again packs alike.
     """
     fields = [StructField(n, LongType()) for n in ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens")]
@@ -114,7 +118,7 @@ def pack(
     schema = StructType([source.schema[0], *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, queue = rank_encoder(vocabulary), _Waiting(limits, waiting + 1)
+        encoder, queue = rank_encoder(vocabulary), _Waiting(limits, waiting + limits.tokens + 1)
         end, number = np.array([separator], dtype="<u4").tobytes(), TaskContext.get().partitionId() << 33
         rows: list[tuple] = []
         key_type = None
@@ -149,7 +153,7 @@ def pack(
                         close([piece])
                     else:
                         queue.add(piece)
-                        if len(queue.pieces) >= waiting:
+                        if len(queue.pieces) >= waiting and queue.tokens >= limits.tokens:
                             close(queue.fill(limits.tokens))
                     at += count
                 if len(rows) >= 5000:

@@ -42,7 +42,8 @@ def _fold(key: str, folds: int) -> Column:
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of at most 1,024 tokens; one row per piece."""
-    return packing.pack(table(spark, folder, "documents"), vocabulary_file(), with_ids=False)
+    limits = packing.Limits(tokens=1024, segments=1024)
+    return packing.pack(table(spark, folder, "documents"), vocabulary_file(), limits=limits, with_ids=False)
 
 
 def pack_whole_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointsift.llm.batches import quoted, text_or_empty, unused_name
@@ -62,30 +62,23 @@ def _matches(text: Column, pattern: Pattern) -> Column:
     return F.when(F.contains(text, F.lit(pattern.gate)), found).otherwise(none) if pattern.gate else found
 
 
-def _spans(text: Column, found: Column, pattern: Pattern, order: int) -> Column:
-    """The matches with their places in code points: each begins where the text before it ends."""
-    step = lambda state, pair: F.struct(
-        (state["at"] + F.length(pair["gap"]) + F.length(pair["hit"])).alias("at"),
-        F.concat(
-            state["spans"],
-            F.array(
-                F.struct(
-                    (state["at"] + F.length(pair["gap"])).alias("start"),
-                    F.lit(order).alias("kind_order"),
-                    (state["at"] + F.length(pair["gap"]) + F.length(pair["hit"])).alias("end"),
-                    F.lit(pattern.kind).alias("kind"),
-                    (F.regexp_extract(pair["hit"], pattern.regex, pattern.value_group) if pattern.value_group else pair["hit"]).alias("value"),
-                )
-            ),
-        ).alias("spans"),
+def _hits(text: Column, found: Column, pattern: Pattern, order: int) -> Column:
+    """Every match with its length and that of the text before it, back to the match before, in code points and in bytes."""
+    parts = F.when(F.size(found) > 0, F.split(text, pattern.regex, -1)).otherwise(F.array().cast("array<string>"))
+    gaps = F.slice(parts, F.lit(1), F.size(found))
+    value = lambda hit: F.regexp_extract(hit, pattern.regex, pattern.value_group) if pattern.value_group else hit
+    hit = lambda pair, nth: F.struct(
+        F.lit(order).alias("kind_order"),
+        nth.alias("nth"),
+        F.length(pair["gap"]).alias("gap"),
+        F.length(pair["hit"]).alias("length"),
+        F.octet_length(pair["gap"]).alias("gap_bytes"),
+        F.octet_length(pair["hit"]).alias("bytes"),
+        (F.length(value(pair["hit"])) >= pattern.least).alias("long_enough"),
+        F.xxhash64(value(pair["hit"])).alias("digest"),
+        F.crc32(value(pair["hit"])).alias("check"),
     )
-    kind = "array<struct<start:int,kind_order:int,end:int,kind:string,value:string>>"
-    empty = F.array().cast(kind)
-    gaps = F.slice(F.split(text, pattern.regex, -1), F.lit(1), F.size(found))
-    pairs = F.arrays_zip(gaps.alias("gap"), found.alias("hit"))
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step)["spans"]
-    spans = F.filter(spans, lambda s: F.length(s["value"]) >= pattern.least)
-    return F.when(F.size(found) > 0, spans.cast(kind)).otherwise(empty)
+    return F.transform(F.arrays_zip(gaps.alias("gap"), found.alias("hit")), hit)
 
 
 def find_secrets(
@@ -96,12 +89,15 @@ def find_secrets(
     repository: str = "doc_id",
     patterns: tuple[Pattern, ...] = PATTERNS + FORMS,
     example_owners: int = 3,
+    example_repositories: int = 4,
 ) -> DataFrame:
     """``key`` and ``secrets`` of every row, in order of start and pattern.
 
-    A secret has ``start``, ``end`` (code points, end exclusive), ``kind``,
-    ``owners``, ``repositories`` and ``live``, which is false if at least
-    ``example_owners`` owners have the same value. Rows without secrets have
+    A secret has ``start``, ``end`` (code points, end exclusive), the same
+    places in UTF-8 as ``byte_start`` and ``byte_end``, ``kind``, ``owners``,
+    ``repositories`` and ``live``, which is false if the same value has at
+    least ``example_owners`` owners and ``example_repositories`` repositories.
+    Copies of one text count once. Rows without secrets have
     an empty array; null texts count as empty. Rows without an owner or a
     repository share one of that kind. Repeated rows each get their result.
 
@@ -115,20 +111,29 @@ def find_secrets(
         text_or_empty(text).alias("text"),
     )
     hits = narrow.select("*", *[_matches(F.col("text"), p).alias(f"hits_{i}") for i, p in enumerate(patterns)])
-    spans = F.concat(*[_spans(F.col("text"), F.col(f"hits_{i}"), p, i) for i, p in enumerate(patterns)])
-    short = F.transform(spans, lambda s: F.struct(s["start"], s["kind_order"], s["end"], s["kind"], F.xxhash64(s["value"]).alias("digest"), F.crc32(s["value"]).alias("check")))
-    found = saved(hits.select(F.monotonically_increasing_id().alias("row"), "id", "owner", "repository", short.alias("spans")))
-    each = found.select("row", "owner", "repository", F.explode("spans").alias("s")).select("row", "owner", "repository", "s.*")
+    found = F.concat(*[_hits(F.col("text"), F.col(f"hits_{i}"), p, i) for i, p in enumerate(patterns)])
+    copy = F.xxhash64("text").alias("copy")
+    found = saved(hits.select(F.monotonically_increasing_id().alias("row"), "id", "owner", "repository", copy, found.alias("hits")))
+    each = found.select("row", "owner", "repository", "copy", F.explode("hits").alias("h")).select("row", "owner", "repository", "copy", "h.*")
+    # A match ends where all gaps and matches of its kind up to it end.
+    so_far = Window.partitionBy("row", "kind_order").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
+    end, byte_end = F.sum(F.col("gap") + F.col("length")).over(so_far), F.sum(F.col("gap_bytes") + F.col("bytes")).over(so_far)
+    placed = each.withColumns({"end": end.cast("int"), "byte_end": byte_end.cast("int")}).where("long_enough")
+    placed = placed.withColumns({"start": F.col("end") - F.col("length"), "byte_start": F.col("byte_end") - F.col("bytes")})
+    # Copies of a text show its first owner's habits only.
+    texts = each.where("long_enough").groupBy("digest", "check", "copy").agg(F.min(F.struct("owner", "repository")).alias("first"))
     spread = (
-        each.groupBy("digest", "check", "owner", "repository")
+        texts.groupBy("digest", "check", "first.owner", "first.repository")
         .agg(F.lit(1).alias("one"))
         .groupBy("digest", "check", "owner")
         .agg(F.count("*").alias("repositories"))
         .groupBy("digest", "check")
         .agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     )
-    judged = each.join(spread, ["digest", "check"])
-    secret = F.struct("start", "kind_order", "end", "kind", "owners", "repositories", (F.col("owners") < example_owners).alias("live"))
+    judged = placed.join(spread, ["digest", "check"])
+    kind = F.array(*[F.lit(p.kind) for p in patterns])[F.col("kind_order")].alias("kind")
+    live = ((F.col("owners") < example_owners) | (F.col("repositories") < example_repositories)).alias("live")
+    secret = F.struct("start", "kind_order", "end", kind, "owners", "repositories", live, "byte_start", "byte_end")
     by_row = judged.groupBy("row").agg(F.sort_array(F.collect_list(secret)).alias("secrets"))
     result = found.select("row", "id").join(by_row, "row", "left")
     empty = F.array().cast(by_row.schema["secrets"].dataType)
@@ -140,19 +145,21 @@ def mask_live_secrets(docs: DataFrame, secrets: DataFrame, text: str = "text", k
 
     Overlapping secrets get one mask. Rows without a key are left as they are.
     """
-    name = unused_name(docs.columns, "live_secrets")
-    live = secrets.select(F.col(quoted(key)).alias(f"{name}_key"), F.filter("secrets", lambda s: s["live"]).alias(name))
-    live = live.where((F.size(name) > 0) & F.col(f"{name}_key").isNotNull()).dropDuplicates([f"{name}_key"])
+    name = unused_name(docs.columns, "kept_parts")
+    live = secrets.select(F.col(quoted(key)).alias("key"), F.filter("secrets", lambda s: s["live"]).alias("live"))
+    live = live.where((F.size("live") > 0) & F.col("key").isNotNull()).dropDuplicates(["key"]).select("key", F.explode("live").alias("s"))
+    # What is kept before a secret begins where all secrets before it have ended.
+    earlier = Window.partitionBy("key").orderBy("s.byte_start", "s.byte_end", "s.kind_order").rowsBetween(Window.unboundedPreceding, -1)
+    parts = live.select("key", F.coalesce(F.max("s.byte_end").over(earlier), F.lit(0)).alias("begin"), F.col("s.byte_start").alias("end"), F.col("s.byte_end").alias("last"))
+    before = F.collect_list(F.when(F.col("begin") <= F.col("end"), F.struct("begin", "end")))
+    cuts = parts.groupBy(F.col("key").alias(f"{name}_key")).agg(F.sort_array(before).alias(name), F.max("last").alias(f"{name}_end"))
     whole = F.col(quoted(text)).cast("string")
-    step = lambda state, s: F.struct(
-        F.greatest(state["at"], s["end"]).alias("at"),
-        F.when(s["start"] < state["at"], state["out"])
-        .otherwise(F.concat(state["out"], F.substring(whole, state["at"] + 1, s["start"] - state["at"]), F.lit(mask)))
-        .alias("out"),
-    )
-    end = F.aggregate(F.col(name), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step)
-    masked = F.concat(end["out"], F.substring(whole, end["at"] + 1, F.length(whole)))
-    joined = docs.join(live, docs[quoted(key)] == live[f"{name}_key"], "left")
+    # Bytes are cut at a place, while characters would be counted from the start each time.
+    part = lambda begin, length: F.substring(whole.cast("binary"), begin + 1, length).cast("string")
+    kept = F.transform(name, lambda p: part(p["begin"], p["end"] - p["begin"]))
+    tail = part(F.col(f"{name}_end"), F.octet_length(whole))
+    masked = F.concat(F.array_join(kept, mask), F.lit(mask), tail)
+    joined = docs.join(cuts, docs[quoted(key)] == cuts[f"{name}_key"], "left")
     return joined.select(
         *[F.when(F.col(name).isNull(), whole).otherwise(masked).alias(c) if c == text else F.col(quoted(c)) for c in docs.columns]
     )

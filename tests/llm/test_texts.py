@@ -145,7 +145,7 @@ def test_near_duplicates_of_odd_rows(odd, none):
 
 def test_secrets_have_exact_places_and_widely_copied_ones_are_examples(spark):
     own, shared = "token = 'abcDEF123456'", "api_key: EXAMPLEKEY99"
-    texts = [(i, f"é😀 {shared} end", f"src{i % 4}") for i in range(8)]
+    texts = [(i, f"é😀 {shared} end {i}", f"src{i % 4}") for i in range(8)]
     texts += [(8, f"{own} secret: token: abcdefgh", "src1"), (9, None, None), (9, None, None), (None, "AKIA" + "Q" * 16 + " " + "ab12" * 8, "src2")]
     docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
     found = secrets.find_secrets(docs)
