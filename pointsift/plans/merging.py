@@ -73,6 +73,8 @@ class MergeSettings:
     min_neighbors: int = 10
     keep_histogram: bool = False
     keep_outliers: bool = False
+    # With the outliers, also what each batch turned into one or back.
+    log_changes: bool = False
     hourly: bool = False
 
 
@@ -94,6 +96,8 @@ class PickupMerger:
             spark, self.root, "histogram", hist_schema, lambda rows: _cells_with_points(rows, self.hist_keys))
         self.outliers = ChangeLog(
             spark, self.root, "outliers", "id long, neighbors long, step long", _latest_outliers)
+        self.changes = ChangeLog(
+            spark, self.root, "outlier_changes", "batch string, id long, change string, neighbors long", lambda rows: rows)
         self.batches = CommitLog(spark, f"{self.root}/batches")
         # The commit log is read once; this object then tracks its own commits.
         self._done = self.batches.committed()
@@ -121,7 +125,7 @@ class PickupMerger:
         if self.settings.keep_histogram:
             self._merge_histogram(moves, step)
         if self.settings.keep_outliers:
-            self._merge_outliers(changes, moves, step)
+            self._merge_outliers(changes, moves, step, name)
         self.batches.commit(name, step)
         self._done.add(name)
         self._seq = step
@@ -144,7 +148,7 @@ class PickupMerger:
         cells = moves.select(*window, cell_index("x", radius).alias("i"), cell_index("y", radius).alias("j"), "size")
         self.histogram.append(_cells_with_points(cells, self.hist_keys), step)
 
-    def _merge_outliers(self, changes: DataFrame, moves: DataFrame, step: int) -> None:
+    def _merge_outliers(self, changes: DataFrame, moves: DataFrame, step: int, name: str) -> None:
         s = self.settings
         points = self.state.current(step).filter(src.valid_position()).select(
             F.col("pickup_id").alias("id"), F.col("lat").alias("x"), F.col("lon").alias("y"))
@@ -159,7 +163,18 @@ class PickupMerger:
         stored = self.outliers.current(self._seq).select("id", F.col("neighbors").alias("before"))
         changed = found.unionByName(gone).join(stored, "id", "left").filter(
             ~F.col("neighbors").eqNullSafe(F.col("before")))
-        self.outliers.append(changed.select("id", "neighbors", F.lit(step).cast("long").alias("step")), step)
+        stored = self.outliers.append(changed.select("id", "neighbors", F.lit(step).cast("long").alias("step"), "before"), step)
+        if s.log_changes:
+            self._log_changes(stored, local, name, step)
+
+    def _log_changes(self, changed: DataFrame, local: DataFrame, name: str, step: int) -> None:
+        """Store who became an outlier or stopped being one; those that stopped get their full count."""
+        new = changed.filter("before IS NULL").select("id", F.lit("new").alias("change"), "neighbors")
+        cleared = changed.filter("neighbors IS NULL").select("id")
+        probes = local.join(cleared, "id", "left_semi")
+        counts = neighbor_counts(local, self.settings.radius, probes=probes).select("id", "neighbors")
+        cleared = cleared.join(counts, "id", "left").select("id", F.lit("cleared").alias("change"), "neighbors")
+        self.changes.append(new.unionByName(cleared).select(F.lit(name).alias("batch"), "id", "change", "neighbors"), step)
 
     def current_state(self) -> DataFrame:
         return self.state.current(self._seq)
@@ -167,6 +182,13 @@ class PickupMerger:
     def current_histogram(self) -> DataFrame:
         return self.histogram.current(self._seq)
 
+    def outlier_changes(self) -> DataFrame:
+        """``batch, id, change, neighbors`` of all batches merged so far; ``change`` is ``new`` or ``cleared``.
+
+        ``neighbors`` is the full count after the batch, null if the pickup has no valid position any more.
+        """
+        return self.changes.current(self._seq)
+
     def current_outliers(self) -> DataFrame:
         return self.outliers.current(self._seq).select("id", "neighbors")
 

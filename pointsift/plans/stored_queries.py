@@ -127,6 +127,23 @@ def merge_exact_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return merger.current_outliers()
 
 
+def log_outlier_changes(spark: SparkSession, pickups_path: str, root: str, radius: float = RADIUS,
+                        min_neighbors: int = MIN_NEIGHBORS) -> DataFrame:
+    """``received_on, id, change, neighbors``: what each day's arrivals turned into an outlier or back.
+
+    Everything is stored under ``root``. A call with the same folder goes on
+    with the first day that is not merged yet and adds nothing for the others.
+    """
+    settings = MergeSettings(radius=radius, min_neighbors=min_neighbors, keep_outliers=True, log_changes=True)
+    merger = merge_daily(spark, src.read_pickups(spark, pickups_path), root, settings)
+    return merger.outlier_changes().select(F.col("batch").cast("date").alias("received_on"), "id", "change", "neighbors")
+
+
+def outlier_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which pickups each day's arrivals made outliers, and which they cleared."""
+    return log_outlier_changes(spark, table_path(base_dir, "pickups"), run_folder(spark, "outlier_changes"))
+
+
 # -- parameter sweeps ------------------------------------------------------------
 
 SWEEP_SCHEMA = "run_id long, n_points long, n_outliers long, n_sure long, n_uncertain long"

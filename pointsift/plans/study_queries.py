@@ -178,14 +178,14 @@ def neighbor_count_quantiles(points: DataFrame, radius: float,
     Exact counts are computed for a uniform sample of probe points (all other
     points still count as neighbours). By the Dvoretzky-Kiefer-Wolfowitz
     bound, ``ln(2/failure) / (2 * rank_error^2)`` probes keep every sample
-    quantile within ``rank_error`` in rank with probability ``1 - failure``;
-    smaller point sets are counted in full.
+    quantile within ``rank_error`` in rank with probability ``1 - failure``.
+    Points are drawn at the rate that gives half as many again.
     """
     spark = points.sparkSession
     needed = math.ceil(math.log(2 / failure) / (2 * rank_error ** 2))
     n = points.count()
     seed = random.randrange(1 << 30) if seed is None else seed
-    probes = points if n <= needed else points.filter(_drawn(seed, min(1.0, 1.5 * needed / n)))
+    probes = points.filter(_drawn(seed, min(1.0, 1.5 * needed / max(n, 1))))
     counts = neighbor_counts(points, radius, probes=probes)
     qs = list(quantiles)
     row = counts.agg(
