@@ -36,8 +36,9 @@ CELL = (1 << CELL_BITS) - 1
 CHECKSUM, UNRANKED = 1 << 61, 1 << 62
 #: A task counts pairs in batches of this size. A tile becomes dense with this many pairs in a batch, up to so many tiles.
 BATCH, DENSE, MOST_TILES = 1 << 20, 1 << 16, 16
-#: Counts travel in stripes of 2^STRIPE_BITS neighbouring codes.
-STRIPE_BITS = 12
+#: Counts travel in stripes of neighbouring codes: whole tiles, and parts of 2^STRIPE_BITS codes where both words are
+#: common, which is where the tile's row and column add up to less than COMMON.
+STRIPE_BITS, COMMON = 12, 6
 #: Entries of a worker's word tables, the size of the table of frequent checksums, and the least number of ids in a stored row.
 MOST_WORDS, TABLE_BITS, ROW_IDS = 250_000, 22, 1 << 16
 
@@ -115,7 +116,7 @@ class PairCounter:
         self.tiles: dict[int, np.ndarray] = {}
         self.near: list[np.ndarray] = []
         self.far: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        self.size = 0
+        self.size = self.kept = 0
 
     def add(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Count all neighbours in ``ids``, where 0 separates."""
@@ -154,13 +155,21 @@ class PairCounter:
                 sparse &= ~inside
         found, counts = np.unique(codes[sparse], return_counts=True)
         yield found, *_unpaired(found), counts
+        self.kept += len(codes) - int(sparse.sum())
+        if self.kept >= 1 << 30:
+            yield from self.emptied()
 
     def finish(self) -> Iterator[tuple[np.ndarray, ...]]:
         yield from self.counted()
+        yield from self.emptied()
+
+    def emptied(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """What the dense tiles hold, before a count may outgrow 32 bits."""
         for tile, cells in self.tiles.items():
             at = np.flatnonzero(cells)
             found = at | tile << 2 * CELL_BITS
             yield found, *_unpaired(found), cells[at].astype(np.int64)
+        self.tiles, self.kept = {}, 0
 
 
 def _language(lang: str) -> Column:
@@ -246,16 +255,23 @@ def _encoded(texts: DataFrame, ranking: Ranking) -> DataFrame:
     return texts.mapInArrow(run, "ids binary, wide boolean")
 
 
+def _stripes(codes: np.ndarray) -> np.ndarray:
+    """The stripe of each code: its first code, without the lowest STRIPE_BITS bits. Stripes are in the order of their codes."""
+    tiles = codes >> 2 * CELL_BITS
+    rare = (codes < CHECKSUM) & ((tiles >> CELL_BITS) + (tiles & CELL) >= COMMON)
+    return np.where(rare, tiles << 2 * CELL_BITS, codes) >> STRIPE_BITS
+
+
 def _striped(codes: np.ndarray, left: np.ndarray, right: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     """Sorted codes with their counts, one row per stripe; the ids of either side go along where the codes are checksums."""
-    stripes = codes >> STRIPE_BITS
+    stripes = _stripes(codes)
     starts = np.flatnonzero(np.diff(stripes, prepend=-1))
     ends = pa.array(np.append(starts, len(codes)).astype(np.int32))
     inside = pa.ListArray.from_arrays
     if codes[0] < CHECKSUM:
         left = right = np.zeros(0, dtype=np.int64)
     sides = ends if len(left) else pa.array(np.zeros(len(ends), dtype=np.int32))
-    columns = [pa.array(stripes[starts]), inside(ends, pa.array((codes & ((1 << STRIPE_BITS) - 1)).astype(np.int32))), inside(ends, pa.array(counts.astype(np.int64)))]
+    columns = [pa.array(stripes[starts]), *[inside(ends, pa.array(x.astype(np.int32))) for x in (codes - (stripes << STRIPE_BITS), counts)]]
     return pa.RecordBatch.from_arrays([*columns, inside(sides, pa.array(left)), inside(sides, pa.array(right))], names=["stripe", "cells", "n", "left", "right"])
 
 
@@ -267,12 +283,12 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...
         if not len(stripes):
             continue
         sizes = cells.value_lengths().to_numpy()
-        codes = np.repeat(stripes.to_numpy(), sizes) << STRIPE_BITS | cells.flatten().to_numpy()
+        codes = (np.repeat(stripes.to_numpy(), sizes) << STRIPE_BITS) + cells.flatten().to_numpy()
         far = codes >= CHECKSUM
         ids = [*_unpaired(codes)]
         for own, given in zip(ids, sides):
             own[far] = given.flatten().to_numpy()
-        codes, left, right, counts = (np.concatenate(x) for x in zip(kept, (codes, *ids, counts.flatten().to_numpy())))
+        codes, left, right, counts = (np.concatenate(x) for x in zip(kept, (codes, *ids, counts.flatten().to_numpy().astype(np.int64))))
         order = np.argsort(codes, kind="stable")
         starts = np.flatnonzero(np.diff(codes[order], prepend=-1))
         first = order[starts]
@@ -308,7 +324,7 @@ def _frequent_pairs(encoded: DataFrame, rankings: Sequence[Ranking], least: int)
             columns = [codes[often], *[rankings[-1].codes_of(ids[often]) for ids in (left, right)], counts[often]]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["code", "left", "right", "n"])
 
-    stripes = encoded.mapInArrow(count, "stripe long, cells array<int>, n array<long>, left array<long>, right array<long>")
+    stripes = encoded.mapInArrow(count, "stripe long, cells array<int>, n array<int>, left array<long>, right array<long>")
     return stripes.repartition("stripe").sortWithinPartitions("stripe").mapInArrow(add_up, "code long, left long, right long, n long")
 
 

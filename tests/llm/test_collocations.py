@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pointsift.llm import collocations, queries
@@ -68,8 +69,9 @@ def test_dense_tiles_count_like_sorted_pairs(monkeypatch):
     ids = np.where(rng.random(20_000) < 0.8, rng.integers(0, 40, 20_000), rng.integers(0, 5000, 20_000))
     ids[rng.random(20_000) < 0.05] |= collocations.UNRANKED | 1 << 50
     counter, got = PairCounter(), Counter()
-    parts = [*counter.add(ids), *counter.finish()]
+    parts = [*counter.add(ids)]
     assert counter.tiles
+    parts += counter.finish()
     for codes, left, right, counts in parts:
         for pair, n in zip(zip(left.tolist(), right.tolist()), counts.tolist()):
             got[pair] += n
@@ -84,3 +86,21 @@ def test_the_table_query_ranks_each_language(spark, sf001):
         own = sorted((r for r in rows if r.lang == lang), key=lambda r: r.rank)
         assert [r.rank for r in own] == list(range(1, len(own) + 1)) and len(own) <= 2000
         assert own == sorted(own, key=lambda r: (-r.score, -r.a, r.phrase.encode()))
+
+
+def test_stripes_add_up_to_the_counts_of_all_pairs():
+    rng = np.random.default_rng(8)
+    size = 60_000
+    left, right = (np.where(rng.random(size) < 0.5, rng.integers(1, 50, size), rng.integers(1, 200_000, size)) for _ in range(2))
+    left[::97] |= collocations.UNRANKED
+    batches = []
+    for part in range(0, size, 15_000):
+        ids = np.stack([left, right, np.zeros(size, dtype=np.int64)], axis=1)[part : part + 15_000].ravel()
+        counter = PairCounter()
+        batches += [collocations._striped(*found) for found in [*counter.add(ids), *counter.finish()] if len(found[0])]
+    table = pa.Table.from_batches(batches).sort_by("stripe")
+    got = Counter()
+    for codes, *sides, counts in collocations._summed(iter(table.to_batches(max_chunksize=500))):
+        assert all(n == 0 for n in map(got.__getitem__, zip(*(x.tolist() for x in sides))))
+        got.update(dict(zip(zip(*(x.tolist() for x in sides)), counts.tolist())))
+    assert got == Counter(zip(left.tolist(), right.tolist()))
