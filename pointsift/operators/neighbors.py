@@ -33,6 +33,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,12 +75,14 @@ def grid_offsets(ratio: float) -> tuple[list[tuple[int, int]], list[tuple[int, i
 
 
 def _offset_array(offsets: Sequence[tuple[int, ...]], names: Sequence[str]) -> Column:
-    return F.array(
-        *[
-            F.struct(*[F.lit(v).cast("long").alias(n) for v, n in zip(off, names)])
-            for off in offsets
-        ]
-    )
+    """The offsets as an array of structs.
+
+    One literal per coordinate keeps the plan small: Spark visits every literal
+    again with each operator that is added on top.
+    """
+    columns = [F.lit(np.array(values, dtype=np.int64)) for values in zip(*offsets)]
+    fields = ", ".join(f"{n}: bigint" for n in names)
+    return F.arrays_zip(*columns).cast(f"array<struct<{fields}>>")
 
 
 def _grid_cell(col: Column, side: float) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsift.functions.cells import cell_index
-from pointsift.operators.neighbors import neighbor_counts
+from pointsift.operators.recounts import counts_outside_crowds, full_counts
 from pointsift.plans.storage import ChangeLog, CommitLog, write_table
 from pointsift.sources import pickups as src
 
@@ -44,13 +44,12 @@ def _near_region(points: DataFrame, positions: DataFrame, radius: float) -> Data
     def cell(v: str):
         return F.floor(F.greatest(F.least(F.col(v) / radius, F.lit(FARTHEST_CELL)), F.lit(-FARTHEST_CELL)))
 
-    reach = F.array(*[
-        F.struct(F.lit(a).alias("da"), F.lit(b).alias("db"), F.lit(max(abs(a), abs(b)) <= 2).alias("recount"))
-        for a in range(-4, 5) for b in range(-4, 5)
-    ])
+    around = F.expr(
+        "flatten(transform(sequence(-4, 4), p -> transform(sequence(-4, 4), q -> "
+        "struct(p AS da, q AS db, greatest(abs(p), abs(q)) <= 2 AS recount))))")
     region = (
         positions.select(cell("x").alias("a"), cell("y").alias("b")).distinct()
-        .select("a", "b", F.inline(reach))
+        .select("a", "b", F.inline(around))
         .groupBy((F.col("a") + F.col("da")).alias("a"), (F.col("b") + F.col("db")).alias("b"))
         .agg(F.max("recount").alias("recount"))
     )
@@ -156,8 +155,9 @@ class PickupMerger:
         near = f"{self.root}/near/step-{step}"
         write_table(_near_region(points, moves, s.radius), near)
         local = self.spark.read.schema("id long, x double, y double, recount boolean").parquet(near)
-        counted = neighbor_counts(local, s.radius, cap=s.min_neighbors, probes=local.filter("recount"))
-        found = counted.select("id", F.when(F.col("neighbors") < s.min_neighbors, F.col("neighbors")).alias("neighbors"))
+        probes = local.filter("recount")
+        counted = counts_outside_crowds(probes, local, s.radius, s.min_neighbors).filter(F.col("neighbors") < s.min_neighbors)
+        found = probes.select("id").join(counted, "id", "left")
         gone = changes.filter(~src.valid_position()).select(
             F.col("pickup_id").alias("id"), F.lit(None).cast("long").alias("neighbors"))
         stored = self.outliers.current(self._seq).select("id", F.col("neighbors").alias("before"))
@@ -171,8 +171,7 @@ class PickupMerger:
         """Store who became an outlier or stopped being one; those that stopped get their full count."""
         new = changed.filter("before IS NULL").select("id", F.lit("new").alias("change"), "neighbors")
         cleared = changed.filter("neighbors IS NULL").select("id")
-        probes = local.join(cleared, "id", "left_semi")
-        counts = neighbor_counts(local, self.settings.radius, probes=probes).select("id", "neighbors")
+        counts = full_counts(local.join(cleared, "id", "left_semi"), local, self.settings.radius)
         cleared = cleared.join(counts, "id", "left").select("id", F.lit("cleared").alias("change"), "neighbors")
         self.changes.append(new.unionByName(cleared).select(F.lit(name).alias("batch"), "id", "change", "neighbors"), step)
 

@@ -67,8 +67,8 @@ class CommitLog:
         return None if row is None else (row["step"], row["seq"])
 
     def commit(self, step: str, seq: int) -> None:
-        marker = self.spark.createDataFrame([(step, seq)], "step string, seq long")
-        marker.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/commits/c={seq}")
+        marker = self.spark.range(0, 1, 1, 1).select(F.lit(step).alias("step"), F.lit(seq).cast("long").alias("seq"))
+        marker.write.mode("overwrite").parquet(f"{self.root}/commits/c={seq}")
 
 
 class VersionedTable:
