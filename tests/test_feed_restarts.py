@@ -6,7 +6,7 @@ import pytest
 
 from pointsift.plans.merging import MergeSettings, merge_daily
 from pointsift.plans.storage import CommitLog
-from pointsift.streaming.feed_queries import isolation_alerts, windowed_outlier_counts
+from pointsift.streaming.feed_queries import dedup_feed, isolation_alerts, windowed_outlier_counts
 
 SCHEMA = "pickup_id long, ts timestamp_ntz, received_at timestamp_ntz, lat double, lon double, base string"
 
@@ -57,3 +57,14 @@ def test_hourly_windows_do_not_depend_on_the_time_zone(spark, scratch_dir):
         assert [r.window_start for r in got.collect()] == [at(2)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_first_deliveries_come_once_across_restarts(spark, scratch_dir):
+    source, root = f"{scratch_dir}/feed", f"{scratch_dir}/job"
+    emitted = lambda: sorted((r.pickup_id or 0, r.received_at, r.lat) for r in dedup_feed(spark, source, root).collect())
+    deliver(spark, source, [(1, at(8), at(8, 5), 41.0, -73.0), (1, at(8), at(8), 40.0, -73.0), (2, at(8), at(8), None, None), (None, at(8), at(8), 40.0, -73.0)])
+    first = [(0, at(8), 40.0), (1, at(8), 40.0), (2, at(8), None)]
+    assert emitted() == first
+    deliver(spark, source, [(1, at(8), at(9), 42.0, -73.0), (2, at(8), at(8), None, None), (3, at(9), at(9), 43.0, -73.0), (3, at(9), at(9), 43.0, -73.0)])
+    assert emitted() == [*first, (3, at(9), 43.0)]
+    assert emitted() == [*first, (3, at(9), 43.0)]
