@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -104,3 +105,19 @@ def test_stripes_add_up_to_the_counts_of_all_pairs():
         assert all(n == 0 for n in map(got.__getitem__, zip(*(x.tolist() for x in sides))))
         got.update(dict(zip(zip(*(x.tolist() for x in sides)), counts.tolist())))
     assert got == Counter(zip(left.tolist(), right.tolist()))
+
+
+def test_adding_up_takes_no_more_memory_for_larger_batches():
+    cells = np.arange(4096)
+    row = collocations._striped(cells, cells, cells, np.ones(4096, dtype=np.int64))
+
+    def peak(rows):
+        batch = pa.Table.from_batches([row] * rows).combine_chunks().to_batches()[0]
+        tracemalloc.start()
+        found = [x for x in collocations._summed(iter([batch])) if len(x[0])]
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert [x[3].tolist() for x in found] == [[rows] * 4096]
+        return most
+
+    assert peak(1200) < 1.5 * peak(300)
