@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from pointsift.operators import isolation
+from pointsift.operators import blocks, isolation
 from pointsift.operators.isolation import kth_neighbor_distances
 
 SCHEMA = "id long, x double, y double"
@@ -47,3 +47,14 @@ def test_too_few_others_give_null(spark, count):
     points = [(i, 1.0, 0.5 * (i % 3)) for i in range(count)]
     rows = kth_neighbor_distances(spark.createDataFrame(points, SCHEMA), 10).collect()
     assert {r.id: r.kth_distance for r in rows} == expected(points, 10)
+
+
+def test_neighbors_across_the_edges_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_VALUES", 600)
+    monkeypatch.setattr(blocks, "SMALL_BLOCK", 100)
+    rng = random.Random(8)
+    points = [(i, *map(float, p)) for i, p in enumerate([p for made in (town, town, town, remote) for p in made(rng)])]
+    found = kth_neighbor_distances(spark.createDataFrame(points, SCHEMA), 10)
+    assert {r.id: r.kth_distance for r in found.collect()} == expected(points, 10)
+    # Pairs of cells or of points never become rows; they would grow faster than the points.
+    assert "q_weight" not in found._jdf.queryExecution().toString()
