@@ -7,6 +7,10 @@ takes more time than the rows. Here a count is one join on cells.
 Two points of a cell are always neighbours. If no cell holds more than ``M``
 places to count around, each point is compared with a bounded number of them,
 however crowded it is where the point lies.
+
+For the same reason all points of a cell with more than ``M`` points have ``M``
+neighbours. The sizes of the cells tell which cells are still open; only their
+points are counted around, and only points close to them are looked at.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from pyspark.sql import functions as F
 
 from pointsift.operators.boxes import cell_number, cells_around
 from pointsift.operators.neighbors import neighbor_counts
+from pointsift.session import saved
 
 
 def _cell_exponent(radius: float) -> int:
@@ -25,9 +30,37 @@ def _cell_exponent(radius: float) -> int:
     return math.floor(math.log2(0.7 * radius))
 
 
-def _located(points: DataFrame, radius: float) -> DataFrame:
+def located(points: DataFrame, radius: float) -> DataFrame:
+    """``points`` with their cell ``a, b``; any two points of a cell are neighbours."""
     exponent = _cell_exponent(radius)
-    return points.select("id", "x", "y", cell_number(F.col("x"), exponent).alias("a"), cell_number(F.col("y"), exponent).alias("b"))
+    return points.select("*", cell_number(F.col("x"), exponent).alias("a"), cell_number(F.col("y"), exponent).alias("b"))
+
+
+def surroundings(cells: DataFrame, radius: float, *more: str) -> DataFrame:
+    """``a, b, more...`` of all cells in which neighbours of points in ``cells`` can lie, each once."""
+    reach = math.ceil(radius / 2.0 ** _cell_exponent(radius))
+    return cells.select(*more, F.inline(cells_around(F.col("a"), F.col("b"), reach))).select("a", "b", *more).distinct()
+
+
+def open_cells(sizes: DataFrame, radius: float, least: int, asked: DataFrame | None = None) -> DataFrame:
+    """``a, b, open`` of the cells of ``sizes`` that a search for points with fewer than ``least`` neighbours must read.
+
+    ``open`` ones hold at most ``least`` points and, if ``asked`` is given, are
+    among its cells; all others are only near an open one. The table is stored,
+    so that Spark knows its size and sends it to the points if it is small.
+    """
+    few = sizes.where(F.col("size") <= least).select("a", "b")
+    few = saved(few if asked is None else few.join(asked.select("a", "b").distinct(), ["a", "b"], "left_semi"), "recounts")
+    near = sizes.join(surroundings(few, radius), ["a", "b"], "left_semi").select("a", "b")
+    return saved(near.join(few.withColumn("few", F.lit(True)), ["a", "b"], "left").select("a", "b", F.col("few").isNotNull().alias("open")), "recounts")
+
+
+def outside_crowds(points: DataFrame, radius: float, least: int, asked: DataFrame | None = None) -> DataFrame:
+    """``id, x, y, a, b, open`` of the points in ``open_cells``."""
+    there = located(points.select("id", "x", "y"), radius)
+    sizes = saved(there.groupBy("a", "b").agg(F.count("*").alias("size")), "recounts")
+    cells = open_cells(sizes, radius, least, None if asked is None else located(asked, radius))
+    return saved(there.join(cells, ["a", "b"]).select("id", "x", "y", "a", "b", "open"), "recounts")
 
 
 def full_counts(probes: DataFrame, points: DataFrame, radius: float, most: int = 64) -> DataFrame:
@@ -37,11 +70,11 @@ def full_counts(probes: DataFrame, points: DataFrame, radius: float, most: int =
     cell holds more than ``most`` of them, the search over all points finds the
     same counts with fewer pairs.
     """
-    located = _located(probes, radius)
-    largest = located.groupBy("a", "b").count().agg(F.max("count")).first()[0]
+    places = located(probes.select("id", "x", "y"), radius)
+    largest = places.groupBy("a", "b").count().agg(F.max("count")).first()[0]
     if largest is not None and largest > most:
         return neighbor_counts(points, radius, probes=probes).select("id", "neighbors")
-    return _counted(located, _located(points, radius), radius)
+    return counted(places, located(points.select("id", "x", "y"), radius), radius)
 
 
 def counts_outside_crowds(probes: DataFrame, points: DataFrame, radius: float, least: int) -> DataFrame:
@@ -49,16 +82,21 @@ def counts_outside_crowds(probes: DataFrame, points: DataFrame, radius: float, l
 
     All other probes have ``least`` neighbours or more and are left out.
     """
-    located = _located(points, radius)
-    crowds = located.groupBy("a", "b").agg(F.count("*").alias("size")).filter(F.col("size") > least)
-    return _counted(_located(probes, radius).join(crowds, ["a", "b"], "left_anti"), located, radius)
+    near = outside_crowds(points, radius, least, probes)
+    few = near.where("open").select("a", "b").distinct()
+    return counted(located(probes.select("id", "x", "y"), radius).join(few, ["a", "b"], "left_semi"), near, radius)
 
 
-def _counted(probes: DataFrame, points: DataFrame, radius: float) -> DataFrame:
+def neighbor_pairs(probes: DataFrame, points: DataFrame, radius: float, *keys: str) -> DataFrame:
+    """``id, other, keys...``: every located probe with each of the located ``points`` within ``radius`` and equal ``keys``, itself included."""
     reach = math.ceil(radius / 2.0 ** _cell_exponent(radius))
-    asked = probes.select("id", "x", "y", F.inline(cells_around(F.col("a"), F.col("b"), reach)))
-    there = points.select("a", "b", F.col("x").alias("px"), F.col("y").alias("py"))
+    asked = probes.select("id", "x", "y", *keys, F.inline(cells_around(F.col("a"), F.col("b"), reach)))
+    there = points.select("a", "b", *keys, F.col("id").alias("other"), F.col("x").alias("px"), F.col("y").alias("py"))
     # A crowded cell is one key; a sort-merge join spills, and adaptive execution splits it.
-    pairs = asked.join(there.hint("merge"), ["a", "b"]).filter(
-        F.expr("(x - px) * (x - px) + (y - py) * (y - py)") < F.lit(radius * radius))
-    return pairs.groupBy("id").agg((F.count("*") - 1).alias("neighbors"))
+    return asked.join(there.hint("merge"), ["a", "b", *keys]).filter(
+        F.expr("(x - px) * (x - px) + (y - py) * (y - py)") < F.lit(radius * radius)).select("id", "other", *keys)
+
+
+def counted(probes: DataFrame, points: DataFrame, radius: float) -> DataFrame:
+    """``id, neighbors`` of located probes that are themselves among the located ``points``."""
+    return neighbor_pairs(probes, points, radius).groupBy("id").agg((F.count("*") - 1).alias("neighbors"))

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsift.operators import grid
-from pointsift.operators.neighbors import neighbor_counts, points_near
+from pointsift.operators.neighbors import neighbor_counts
+from pointsift.operators.recounts import counted, neighbor_pairs, outside_crowds
 from pointsift.plans.storage import write_table
-from pointsift.session import checkpoint_root, run_folder, table_path
+from pointsift.session import checkpoint_root, run_folder, saved, table_path
 from pointsift.sources import pickups as src
 from pointsift.sources import runs as rs
 
@@ -33,32 +34,30 @@ def peel_outliers(spark: SparkSession, points: DataFrame, radius: float,
                   min_neighbors: int, work_dir: str) -> DataFrame:
     """``id, round``: the round in which each point is removed as an outlier.
 
-    Round 1 tests every point. Afterwards only points within ``D`` of a point
-    removed in the previous round can lose neighbours, so only they are
-    re-tested, against the points still present. Each round's survivors and
-    removals are written under ``work_dir``, which cuts the lineage so the
-    plan does not grow with the number of rounds.
+    Points of crowded cells have enough neighbours in their own cell. They are
+    never removed, so these cells stay crowded and their points count in every
+    round. All other points are counted once, with the pairs among them; a
+    round then takes the removed ones off their neighbours' counts. Each
+    round's counts and removals are written under ``work_dir``, which cuts the
+    lineage so the plan does not grow with the number of rounds.
     """
     grid.check_threshold("min_neighbors", min_neighbors)
-    remaining_path = f"{work_dir}/remaining"
+    near = outside_crowds(saved(points.select("id", "x", "y"), "peeling"), radius, min_neighbors)
+    loose = near.where("open")
+    links = saved(neighbor_pairs(loose, loose, radius), "peeling")
     removed_path = f"{work_dir}/removed"
-    write_table(points.select("id", "x", "y"), f"{remaining_path}/r=0")
-    remaining = spark.read.parquet(f"{remaining_path}/r=0")
-    counts = neighbor_counts(remaining, radius, cap=min_neighbors)
-    removed = counts.filter(F.col("neighbors") < min_neighbors).select("id", "x", "y")
+    write_table(counted(loose, near, radius), f"{work_dir}/remaining/r=0")
     rnd = 1
     while True:
-        write_table(removed.withColumn("round", F.lit(rnd)), f"{removed_path}/r={rnd}")
-        removed = spark.read.parquet(f"{removed_path}/r={rnd}").select("id", "x", "y")
+        remaining = spark.read.parquet(f"{work_dir}/remaining/r={rnd - 1}")
+        outlying = F.col("neighbors") < min_neighbors
+        write_table(remaining.where(outlying).select("id", F.lit(rnd).alias("round")), f"{removed_path}/r={rnd}")
+        removed = spark.read.parquet(f"{removed_path}/r={rnd}")
         if removed.isEmpty():
             break
-        survivors = remaining.join(removed.select("id"), "id", "left_anti")
-        write_table(survivors, f"{remaining_path}/r={rnd}")
-        remaining = spark.read.parquet(f"{remaining_path}/r={rnd}")
-        near = points_near(removed, remaining, radius)
-        probes = remaining.join(near, "id", "left_semi")
-        recount = neighbor_counts(remaining, radius, cap=min_neighbors, probes=probes)
-        removed = recount.filter(F.col("neighbors") < min_neighbors).select("id", "x", "y")
+        lost = links.join(removed.select(F.col("id").alias("other")), "other").groupBy("id").agg(F.count("*").alias("lost"))
+        survivors = remaining.where(~outlying).join(lost, "id", "left")
+        write_table(survivors.select("id", (F.col("neighbors") - F.coalesce("lost", F.lit(0))).alias("neighbors")), f"{work_dir}/remaining/r={rnd}")
         rnd += 1
     return spark.read.parquet(removed_path).select("id", F.col("round").cast("int"))
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from pointsift.operators.recounts import counts_outside_crowds, full_counts
+from pointsift.operators.recounts import counts_outside_crowds, full_counts, outside_crowds
 
 SCHEMA = "id long, x double, y double"
 
@@ -45,3 +45,9 @@ def test_counts_equal_brute_force(spark, radius):
 def test_no_probes_and_no_points(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert full_counts(none, none, 1.0).count() == 0 and counts_outside_crowds(none, none, 1.0, 3).count() == 0
+
+
+def test_only_points_close_to_sparse_ones_are_looked_at(spark):
+    crowds = [(i, 0.001 * (i % 50), 10.0 * (i // 50)) for i in range(200)]
+    points = spark.createDataFrame([*crowds, (200, 1.0, 10.0), (201, 500.0, 10.0)], SCHEMA)
+    assert {(r.id, r.open) for r in outside_crowds(points, 1.0, 10).collect()} == {(i, False) for i in range(50, 100)} | {(200, True), (201, True)}
