@@ -16,7 +16,7 @@ from pointsift.operators import grid
 from pointsift.operators.neighbors import neighbor_counts
 from pointsift.operators.recounts import counted, neighbor_pairs, outside_crowds
 from pointsift.plans.storage import write_table
-from pointsift.session import checkpoint_root, run_folder, saved, table_path
+from pointsift.session import run_folder, saved, table_path
 from pointsift.sources import pickups as src
 from pointsift.sources import runs as rs
 
@@ -86,17 +86,16 @@ def radius_for_budget(points: DataFrame, min_neighbors: int, share: float = 0.01
     ladder needs about ``log2(steps)`` exact searches instead of one per step.
     """
     spark = points.sparkSession
-    checkpoint_root(spark)
-    # Every ladder step reads the same points: checkpoint them once (to the
-    # session's checkpoint folder) so each search starts from stored rows.
-    cached = points.select("id", "x", "y").checkpoint(eager=True)
+    # Every ladder step reads the same points.
+    cached = saved(points.select("id", "x", "y"), "radius_ladder")
     n_points = cached.count()
     budget = math.floor(share * n_points)
     memo: dict[int, int] = {}
 
     def outliers_at(k: int) -> int:
         if k not in memo:
-            counts = neighbor_counts(cached, ladder_radius(k), cap=min_neighbors)
+            near = outside_crowds(cached, ladder_radius(k), min_neighbors)
+            counts = counted(near.where("open"), near, ladder_radius(k))
             memo[k] = counts.filter(F.col("neighbors") < min_neighbors).count()
         return memo[k]
 
