@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pointsift.operators import grid
 from pointsift.operators.neighbors import neighbor_counts
-from pointsift.operators.recounts import counted, neighbor_pairs, outside_crowds
+from pointsift.operators.recounts import counted, counts_outside_crowds, neighbor_pairs, outside_crowds
 from pointsift.plans.storage import write_table
 from pointsift.session import run_folder, saved, table_path
 from pointsift.sources import pickups as src
@@ -222,14 +222,17 @@ def fit_runs(points: DataFrame, labels: DataFrame, runs: DataFrame) -> DataFrame
         rs.valid_runs(runs).filter(F.col("target") == rs.PICKUP_TARGET)
         .select("run_id", "radius", "min_neighbors").collect()
     )
-    reviewed = points.join(labels, "id")
+    # Every radius reads the same points.
+    points = saved(points.select("id", "x", "y"), "fit")
+    reviewed = saved(points.join(labels, "id"), "fit")
     rows = []
     by_radius: dict[float, list] = {}
     for r in candidates:
         by_radius.setdefault(float(r["radius"]), []).append(r)
     for radius, group in sorted(by_radius.items()):
         cap = max(int(r["min_neighbors"]) for r in group)
-        counts = neighbor_counts(points, radius, cap=cap, probes=reviewed, carry=("label",))
+        few = counts_outside_crowds(reviewed, points, radius, cap)
+        counts = reviewed.join(few, "id", "left").select("label", F.coalesce("neighbors", F.lit(cap)).alias("neighbors"))
         aggs = []
         for r in group:
             m = int(r["min_neighbors"])
