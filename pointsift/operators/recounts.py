@@ -25,20 +25,20 @@ from pointsift.operators.neighbors import neighbor_counts
 from pointsift.session import saved
 
 
-def _cell_exponent(radius: float) -> int:
+def cell_exponent(radius: float) -> int:
     """The widest cells, as a power of two, whose diagonal is shorter than ``radius``."""
     return math.floor(math.log2(0.7 * radius))
 
 
 def located(points: DataFrame, radius: float) -> DataFrame:
     """``points`` with their cell ``a, b``; any two points of a cell are neighbours."""
-    exponent = _cell_exponent(radius)
+    exponent = cell_exponent(radius)
     return points.select("*", cell_number(F.col("x"), exponent).alias("a"), cell_number(F.col("y"), exponent).alias("b"))
 
 
 def surroundings(cells: DataFrame, radius: float, *more: str) -> DataFrame:
     """``a, b, more...`` of all cells in which neighbours of points in ``cells`` can lie, each once."""
-    reach = math.ceil(radius / 2.0 ** _cell_exponent(radius))
+    reach = math.ceil(radius / 2.0 ** cell_exponent(radius))
     return cells.select(*more, F.inline(cells_around(F.col("a"), F.col("b"), reach))).select("a", "b", *more).distinct()
 
 
@@ -89,7 +89,7 @@ def counts_outside_crowds(probes: DataFrame, points: DataFrame, radius: float, l
 
 def neighbor_pairs(probes: DataFrame, points: DataFrame, radius: float, *keys: str) -> DataFrame:
     """``id, other, keys...``: every located probe with each of the located ``points`` within ``radius`` and equal ``keys``, itself included."""
-    reach = math.ceil(radius / 2.0 ** _cell_exponent(radius))
+    reach = math.ceil(radius / 2.0 ** cell_exponent(radius))
     asked = probes.select("id", "x", "y", *keys, F.inline(cells_around(F.col("a"), F.col("b"), reach)))
     there = points.select("a", "b", *keys, F.col("id").alias("other"), F.col("x").alias("px"), F.col("y").alias("py"))
     # A crowded cell is one key; a sort-merge join spills, and adaptive execution splits it.
