@@ -39,7 +39,8 @@ def located(points: DataFrame, radius: float) -> DataFrame:
 def surroundings(cells: DataFrame, radius: float, *more: str) -> DataFrame:
     """``a, b, more...`` of all cells in which neighbours of points in ``cells`` can lie, each once."""
     reach = math.ceil(radius / 2.0 ** cell_exponent(radius))
-    return cells.select(*more, F.inline(cells_around(F.col("a"), F.col("b"), reach))).select("a", "b", *more).distinct()
+    # Spark's estimate ignores how many cells each one becomes; without the hint it may broadcast them all.
+    return cells.select(*more, F.inline(cells_around(F.col("a"), F.col("b"), reach))).select("a", "b", *more).distinct().hint("merge")
 
 
 def open_cells(sizes: DataFrame, radius: float, least: int, asked: DataFrame | None = None) -> DataFrame:

@@ -58,3 +58,25 @@ def test_alerts_bear_positions_of_any_size(spark, scratch_dir):
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch_dir}/feed")
     alerts = isolation_alerts(spark, f"{scratch_dir}/feed", f"{scratch_dir}/job", RADIUS, 1).collect()
     assert sorted((r.pickup_id, r.neighbors) for r in alerts) == [(1, 0), (2, 0)]
+
+
+def test_alerts_equal_brute_force_in_and_outside_crowds(spark, scratch_dir):
+    rng = random.Random(8)
+    rows = {}
+    for _ in range(700):
+        pickup, at = rng.randint(1, 500), dt.datetime(2025, 3, 9, 8) + dt.timedelta(seconds=rng.randint(0, 14000))
+        spot = rng.choice([40.0, 40.0, 40.0, 40.02, 40.05, 41.0, 47.0])
+        rows[pickup, at] = (pickup, at, at, spot + rng.uniform(0, 0.02), -73.0 + rng.uniform(0, 0.02), "B1")
+    rows = list(rows.values())
+    spark.createDataFrame(rows + rows[::9], SCHEMA).write.parquet(f"{scratch_dir}/feed")
+
+    def neighbors(p):
+        def near(q):
+            dx, dy = p[3] - q[3], p[4] - q[4]
+            return q[0] != p[0] and dt.timedelta(0) < p[2] - q[2] <= dt.timedelta(hours=1) and dx * dx + dy * dy < RADIUS * RADIUS
+        return len({q[0] for q in rows if near(q)})
+
+    wanted = {(p[0], p[2], neighbors(p)) for p in rows}
+    alerts = isolation_alerts(spark, f"{scratch_dir}/feed", f"{scratch_dir}/job", RADIUS, 10).collect()
+    assert sorted((r.pickup_id, r.received_at, r.neighbors) for r in alerts) == sorted(w for w in wanted if w[2] < 10)
+    assert 0 < len(alerts) < len(rows)
