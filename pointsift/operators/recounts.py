@@ -43,6 +43,26 @@ def surroundings(cells: DataFrame, radius: float, *more: str) -> DataFrame:
     return cells.select(*more, F.inline(cells_around(F.col("a"), F.col("b"), reach))).select("a", "b", *more).distinct().hint("merge")
 
 
+def sparse_cells(sizes: DataFrame, radius: float, least: int) -> DataFrame:
+    """``a, b`` of the cells of ``sizes`` whose points may have fewer than ``least`` neighbours.
+
+    Cells next to a cell can lie within ``radius`` of all its points, so that
+    their points count, too. They may be outliers themselves: a cell that is
+    left out need not stay crowded when outliers are taken away.
+    """
+    width = 2.0 ** cell_exponent(radius)
+    within = [(p, q) for p in (-1, 0, 1) for q in (-1, 0, 1)
+              if ((abs(p) + 1) ** 2 + (abs(q) + 1) ** 2) * width * width < radius * radius or p == q == 0]
+    steps = [F.struct(F.lit(float(p)).alias("p"), F.lit(float(q)).alias("q")) for p, q in within]
+    # Farther out the number of the next cell may not be a double, so each cell there counts for itself.
+    exact = F.greatest(F.abs("a"), F.abs("b")) < F.lit(2.0**52)
+    own = F.array(steps[within.index((0, 0))])
+    reached = sizes.select("a", "b", "size", F.inline(F.when(exact, F.array(*steps)).otherwise(own)))
+    sums = reached.groupBy((F.col("a") + F.col("p")).alias("a"), (F.col("b") + F.col("q")).alias("b")).agg(
+        F.sum("size").alias("size"), F.max(F.expr("p = 0 AND q = 0")).alias("own"))
+    return sums.where(F.col("own") & (F.col("size") <= least)).select("a", "b")
+
+
 def open_cells(sizes: DataFrame, radius: float, least: int, asked: DataFrame | None = None) -> DataFrame:
     """``a, b, open`` of the cells of ``sizes`` that a search for points with fewer than ``least`` neighbours must read.
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsift.functions.cells import cell_index
-from pointsift.operators.recounts import counted, full_counts, located, open_cells, surroundings
+from pointsift.operators.recounts import counted, full_counts, located, open_cells, sparse_cells, surroundings
 from pointsift.plans.storage import ChangeLog, CommitLog
 from pointsift.session import saved
 from pointsift.sources import pickups as src
@@ -152,7 +152,9 @@ class PickupMerger:
         moves = located(self.positions.append(moves.select("id", "x", "y", F.col("size").cast("long")), step), s.radius)
         self.cells.append(_points_left(moves.select("a", "b", "size")), step)
         touched = saved(surroundings(moves.select("a", "b").distinct(), s.radius), "merging")
-        near = self._points_in(open_cells(self.cells.current(step), s.radius, s.min_neighbors, touched), step)
+        sizes = saved(self.cells.current(step), "merging")
+        asked = touched.join(sparse_cells(sizes, s.radius, s.min_neighbors), ["a", "b"], "left_semi")
+        near = self._points_in(open_cells(sizes, s.radius, s.min_neighbors, asked), step)
         few = near.where("open")
         found = few.select("id", "x", "y").join(counted(few, near, s.radius).where(F.col("neighbors") < s.min_neighbors), "id")
         # An outlier that moved or vanished left a touched cell, too.

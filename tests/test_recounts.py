@@ -3,8 +3,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from pointsift.operators.recounts import counts_outside_crowds, full_counts, outside_crowds
+from pointsift.operators.recounts import counts_outside_crowds, full_counts, located, outside_crowds, sparse_cells
 
 SCHEMA = "id long, x double, y double"
 
@@ -51,3 +52,19 @@ def test_only_points_close_to_sparse_ones_are_looked_at(spark):
     crowds = [(i, 0.001 * (i % 50), 10.0 * (i // 50)) for i in range(200)]
     points = spark.createDataFrame([*crowds, (200, 1.0, 10.0), (201, 500.0, 10.0)], SCHEMA)
     assert {(r.id, r.open) for r in outside_crowds(points, 1.0, 10).collect()} == {(i, False) for i in range(50, 100)} | {(200, True), (201, True)}
+
+
+def test_cells_beside_a_crowd_are_not_sparse(spark):
+    beside = [(i, 0.1, 0.1) for i in range(11)] + [(11, 0.6, 0.1), (12, 1.1, 0.1)]
+    sizes = located(spark.createDataFrame(beside, SCHEMA), 1.2).groupBy("a", "b").agg(F.count("*").alias("size"))
+    assert {tuple(r) for r in sparse_cells(sizes, 1.2, 10).collect()} == {(2.0, 0.0)}
+
+
+@pytest.mark.parametrize("radius", [0.02, 0.5, 1.0, 3.7])
+def test_no_outlier_is_outside_sparse_cells(spark, radius):
+    rows = scattered(7, radius)
+    wanted = brute(rows, radius)
+    points = located(spark.createDataFrame(rows, SCHEMA), radius)
+    sizes = points.groupBy("a", "b").agg(F.count("*").alias("size"))
+    found = {r.id for r in points.join(sparse_cells(sizes, radius, 5), ["a", "b"], "left_semi").collect()}
+    assert {i for i, n in wanted.items() if n < 5} <= found < set(wanted)
